@@ -21,26 +21,30 @@ from rankfit.session import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast
 _LINE_END = r"\r\n|\r|\n"
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line_no, value)`` for every line of every file under ``path``.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def lines_from_files(files: DataFrame) -> DataFrame:
+    """``(file_name, line_no, value)`` from a ``binaryFile`` DataFrame (batch or stream).
 
     ``line_no`` is 1-based within the file.  Empty files give no rows.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select(F.col("path").alias("file_name"), F.decode("content", "UTF-8").alias("text"))
-    )
+    text = files.select(F.col("path").alias("file_name"), F.decode("content", "UTF-8").alias("text"))
     body = F.regexp_replace(F.col("text"), f"({_LINE_END})$", "")
     pieces = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(
         F.split(body, _LINE_END, -1)
     )
-    return files.select("file_name", F.posexplode(pieces).alias("pos", "value")).select(
+    return text.select("file_name", F.posexplode(pieces).alias("pos", "value")).select(
         "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value"
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, value)`` for every line of every file under ``path``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return lines_from_files(files)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(value)``: one row per line of every text file under ``path``."""
     return read_numbered_lines(spark, path).select("value")
