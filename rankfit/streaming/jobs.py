@@ -197,15 +197,15 @@ def read_daily_route_counts(spark: SparkSession, out_dir: str, lateness: str = "
 
 def streaming_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route counts of distinct current flights, with the flights table as the stream."""
-    return stream_route_counts(spark, f"{tables_dir}/flights.parquet", work_path(spark, "route-counts"))
+    return stream_route_counts(spark, f"{tables_dir}/flights.parquet*", work_path(spark, "route-counts"))
 
 
 def streaming_airport_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airport ranks kept up to date over the flights table read as a stream."""
-    return stream_airport_ranks(spark, f"{tables_dir}/flights.parquet", work_path(spark, "stream-ranks"))
+    return stream_airport_ranks(spark, f"{tables_dir}/flights.parquet*", work_path(spark, "stream-ranks"))
 
 
 def windowed_route_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily route counts with a three-day lateness limit, over the flights stream."""
-    return stream_daily_route_counts(spark, f"{tables_dir}/flights.parquet", work_path(spark, "daily-routes"))
+    return stream_daily_route_counts(spark, f"{tables_dir}/flights.parquet*", work_path(spark, "daily-routes"))
 
