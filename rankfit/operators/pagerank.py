@@ -124,8 +124,10 @@ class PageRankPlan:
         )
         self.edge_rows = weighted.count()
         configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # At least two partitions: with one, Spark reports the cached layout as a
+        # single partition and re-shuffles the edges every round to match the ranks.
         self.partitions = num_partitions or max(
-            1, min(configured, math.ceil(self.edge_rows / ROWS_PER_PARTITION))
+            2, min(configured, math.ceil(self.edge_rows / ROWS_PER_PARTITION))
         )
         if strategy == "auto":
             strategy = "partitioned"
@@ -167,6 +169,7 @@ class PageRankPlan:
         # then needs no exchange on either side.
         spread = self._keep(weighted.repartition(self.partitions, *self.keys))
         spread.count()
+        weighted.unpersist()
         self.edges = spread
 
     def seed(self) -> DataFrame:

@@ -121,7 +121,7 @@ def airport_ranks_from_csv_files(
 
 # -- typed CSV reading ---------------------------------------------------------------
 
-_QUOTED = r'"(?:[^"]|"")*"'
+_QUOTED = r'"[^"]*(?:""[^"]*)*"'
 _CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -148,11 +148,14 @@ def parse_flight_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rule a line breaks.  The schema is declared, never inferred.
     """
     text = F.regexp_replace(F.col("value"), "\r$", "")
-    raw = lines.select(
-        "file_name", "line_no", "value",
+    # The parse runs inside a generator so that it is evaluated once per line: the
+    # checks below reference its fields many times, and filters are not pushed (nor
+    # expressions inlined) below a generator.
+    parsed = F.struct(
         csv_field_count(text).alias("n_fields"),
         F.from_csv(text, flight_csv_string_schema().simpleString(), _CSV_OPTIONS).alias("f"),
     )
+    raw = lines.select("file_name", "line_no", "value", F.inline(F.array(parsed)))
     typed_cols = {
         "fl_date": F.try_to_timestamp(F.col("f.fl_date"), F.lit("yyyy-MM-dd")).cast("date"),
         "op_carrier": F.col("f.op_carrier"),
@@ -190,12 +193,41 @@ def parse_flight_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed flight rows from the delivered lines; lines that do not fit the schema go
-    to a quarantine table with a reason, typed rows to a table of their own."""
+    to a quarantine table with a reason.
+
+    Both outcomes are written in one pass, as the two partitions of one table
+    (``accepted=true`` holds the typed rows, ``accepted=false`` the quarantine).
+    """
     typed, rejected = parse_flight_csv(drop_headers(_lines(spark, tables_dir)))
-    base = work_path(spark, "parsed-flights")
-    rejected.write.mode("overwrite").parquet(f"{base}/quarantine")
-    typed.write.mode("overwrite").parquet(f"{base}/typed")
-    return spark.read.parquet(f"{base}/typed")
+    path = work_path(spark, "parsed-flights")
+    write_parse_outcome(typed, rejected, path)
+    return read_typed_flights(spark, path)
+
+
+_TYPED_COLUMNS = [
+    "file_name", "line_no", "fl_date", "op_carrier", "op_carrier_fl_num", "origin_airport_id",
+    "dest_airport_id", "origin", "dest", "crs_dep_time", "distance", "dep_delay", "arr_delay", "cancelled",
+]
+
+
+def write_parse_outcome(typed: DataFrame, rejected: DataFrame, path: str) -> None:
+    """Write typed and rejected lines to ``path`` in a single job."""
+    both = typed.select(*typed.columns, F.lit(None).cast("string").alias("value"),
+                        F.lit(None).cast("string").alias("reason"), F.lit(True).alias("accepted")).unionByName(
+        rejected.select(
+            "file_name", "line_no", "value", "reason", F.lit(False).alias("accepted"),
+            *[F.lit(None).cast(typed.schema[c].dataType).alias(c) for c in typed.columns if c not in ("file_name", "line_no")],
+        )
+    )
+    both.write.mode("overwrite").partitionBy("accepted").parquet(path)
+
+
+def read_typed_flights(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/accepted=true").select(*_TYPED_COLUMNS)
+
+
+def read_parse_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/accepted=false").select("file_name", "line_no", "value", "reason")
 
 
 # -- reference SQL (DuckDB, tables as views) --------------------------------------------
