@@ -223,6 +223,10 @@ def run_rounds(
     """
     if checkpoint_every < 1:
         raise ValueError("checkpoint_every must be at least 1")
+    if plan.hot_edges is not None:
+        # With hot sources each round reads the previous ranks twice; materialising
+        # every round keeps the plan from doubling in size round after round.
+        checkpoint_every = 1
     for k in range(start_round + 1, end_round + 1):
         ranks = plan.step(ranks)
         if (k - start_round) % checkpoint_every == 0 or k == end_round:

@@ -14,6 +14,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "6g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
     # Tests run on one machine: give the session a checkpoint folder only if the
