@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfit.session import checkpointed, hadoop_path_exists
+from rankfit.session import checkpointed, hadoop_list_dirs
 from rankfit.sources.flights import latest_by_key
 
 BUCKET = "_bucket"
@@ -40,7 +40,9 @@ def upsert_latest(
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
         return []
-    if hadoop_path_exists(spark, f"{table_path}/_SUCCESS"):
+    # Dynamic partition overwrites commit partition folders without a root marker, so
+    # the table exists once any bucket folder does.
+    if any(name.startswith(f"{BUCKET}=") for name in hadoop_list_dirs(spark, table_path)):
         existing = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
         combined = existing.select(*columns, BUCKET).unionByName(incoming)
     else:
