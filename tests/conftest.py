@@ -1,6 +1,9 @@
 import os
+import sys
 import tempfile
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
 import pytest
 from pyspark.sql import SparkSession
 
