@@ -258,17 +258,18 @@ def resumable_fit(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Batch gradient descent that saves ``(epoch, idx, weight)`` for every epoch under
-    ``state_dir`` (one committed folder per block of ``save_every`` epochs) and resumes
+    ``state_dir`` (one committed folder ``upto=<epoch>`` per block of ``save_every``
+    epochs) and resumes
     from the latest saved epoch.  The final weights go to ``model_path``."""
     spark = points.sparkSession
     saved = sorted(
-        int(n[6:]) for n in hadoop_list_dirs(spark, state_dir)
-        if n.startswith("epoch=") and n[6:].isdigit() and hadoop_path_exists(spark, f"{state_dir}/{n}/_SUCCESS")
+        int(n[5:]) for n in hadoop_list_dirs(spark, state_dir)
+        if n.startswith("upto=") and n[5:].isdigit() and hadoop_path_exists(spark, f"{state_dir}/{n}/_SUCCESS")
     )
     start = max([k for k in saved if k <= epochs], default=0)
     w = np.asarray(w0, dtype=float)
     if start:
-        last = spark.read.parquet(f"{state_dir}/epoch={start}").where(F.col("epoch") == start).collect()
+        last = spark.read.parquet(f"{state_dir}/upto={start}").where(F.col("epoch") == start).collect()
         w = np.array([r.weight for r in sorted(last, key=lambda r: r.idx)])
     with persisted(points) as kept:
         mom = R.moments(kept, len(w0))[()] if start < epochs else None
@@ -279,7 +280,7 @@ def resumable_fit(
             rows = [(k + i + 1, j, float(v)) for i, wi in enumerate(trace) for j, v in enumerate(wi)]
             k += block
             spark.createDataFrame(rows, "epoch int, idx int, weight double").write.mode("overwrite").parquet(
-                f"{state_dir}/epoch={k}"
+                f"{state_dir}/upto={k}"
             )
             w = trace[-1]
             if stop_after is not None and k >= stop_after and k < epochs:
