@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfit.functions.vectors import vector_range
 
 
 def vector_sum(df: DataFrame, column: str) -> DataFrame:
@@ -22,6 +21,11 @@ def vector_sum(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+# Values per generated chunk of one range; chunks are spread over tasks before they
+# are expanded, so one very long range is not generated by a single task.
+RANGE_CHUNK = 4096
+
+
 def linear_dataset(
     specs: DataFrame,
     key: str = "spec_id",
@@ -29,14 +33,28 @@ def linear_dataset(
     intercept: float = 2.0,
 ) -> DataFrame:
     """``(key, idx, label, features)``: rows ``(slope * x + intercept, [x, 1.0])`` for x
-    over each spec's stepped range ``start, stop, step`` (stop included when reached).
+    over each spec's stepped range ``start, stop, step`` (stop included when reached),
+    ``x = start + idx * step``.
 
     Specs with a NULL bound, a non-positive step or ``stop < start`` give no rows.
     """
-    xs = specs.select(key, F.posexplode(vector_range("start", "stop", "step")).alias("idx", "x"))
+    valid = specs.where(
+        F.col("start").isNotNull() & F.col("stop").isNotNull() & F.col("step").isNotNull() & (F.col("step") > 0)
+    ).select(key, "start", "step", F.floor((F.col("stop") - F.col("start")) / F.col("step")).alias("n"))
+    chunks = valid.where(F.col("n") >= 0).select(
+        key, "start", "step", "n",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("n") / RANGE_CHUNK))).alias("chunk"),
+    )
+    spread = chunks.repartition(key, "chunk")
+    first = F.col("chunk") * RANGE_CHUNK
+    xs = spread.select(
+        key, "start", "step",
+        F.explode(F.sequence(first, F.least(F.col("n"), first + (RANGE_CHUNK - 1)))).alias("i"),
+    )
+    x = F.col("start") + F.col("i").cast("double") * F.col("step")
     return xs.select(
         key,
-        F.col("idx").cast("int").alias("idx"),
-        (F.lit(float(slope)) * F.col("x") + F.lit(float(intercept))).alias("label"),
-        F.array(F.col("x"), F.lit(1.0)).alias("features"),
+        F.col("i").cast("int").alias("idx"),
+        (F.lit(float(slope)) * x + F.lit(float(intercept))).alias("label"),
+        F.array(x, F.lit(1.0)).alias("features"),
     )

@@ -7,7 +7,7 @@ many flights on a route act as its weight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfit.operators import graph
@@ -118,14 +118,19 @@ def airport_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flights per route and the route's share of its origin's departures."""
+    """Flights per route and the route's share of its origin's departures.
+
+    Origin totals are a second, partially aggregated pass over the distinct routes; the
+    join back to them is left to AQE (broadcast when small, skew-split otherwise), so a
+    hub origin never lands in a single task the way a window partition would.
+    """
     pairs = graph.edge_multiplicity(flight_edges(_current(spark, tables_dir)))
-    per_origin = Window.partitionBy("src")
-    return pairs.select(
+    totals = pairs.groupBy("src").agg(F.sum("mult").alias("departures"))
+    return pairs.join(totals, "src").select(
         F.col("src").alias("origin_airport_id"),
         F.col("dst").alias("dest_airport_id"),
         F.col("mult").alias("flights"),
-        (F.col("mult") / F.sum("mult").over(per_origin)).alias("share"),
+        (F.col("mult") / F.col("departures")).alias("share"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rankfit.functions.csv import FLIGHT_CSV_FIELDS, field, field_count, flight_csv_string_schema
 from rankfit.operators import graph
 from rankfit.operators.pagerank import DAMPING, ROUNDS, pagerank
-from rankfit.session import table, work_path
+from rankfit.session import hadoop_path_exists, table, work_path
 from rankfit.sources.lines import drop_headers, mark_headers, read_numbered_lines
 
 MIN_FIELDS = 5
@@ -105,20 +105,37 @@ def airport_ranks_from_csv_files(
     quarantine_path: str,
     rounds: int = ROUNDS,
     damping: float = DAMPING,
+    staging_path: str | None = None,
 ) -> DataFrame:
     """The whole flight job: read the CSV files under ``input_path`` as text lines, drop
     every header, quarantine bad lines, rank airports and write the ranks.
 
-    Both outputs replace earlier output; the ranks are read back from ``output_path``.
+    The files are parsed once: every non-header line is written to a staging table
+    (``staging_path``, by default beside the quarantine) split into good edges and bad
+    lines; the quarantine is copied from the bad part and the ranking reads the two
+    edge columns of the good part.  Both outputs replace earlier output; the ranks are
+    read back from ``output_path``.
     """
+    staging = staging_path or f"{quarantine_path.rstrip('/')}_staging"
     lines = read_numbered_lines(spark, input_path)
-    edges, bad = split_edges(drop_headers(lines))
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    ranks = pagerank(edges.select("src", "dst"), rounds, damping)
+    classified = classify_lines(drop_headers(lines)).withColumn(
+        "status", F.when(F.col("n_fields") >= MIN_FIELDS, F.lit("edge")).otherwise(F.lit("bad"))
+    )
+    classified.write.mode("overwrite").partitionBy("status").parquet(staging)
+    bad = _staged_part(spark, staging, "bad", "file_name string, line_no bigint, value string, n_fields int")
+    bad.select("file_name", "line_no", "value", "n_fields").write.mode("overwrite").parquet(quarantine_path)
+    edges = _staged_part(spark, staging, "edge", "src string, dst string").select("src", "dst")
+    ranks = pagerank(edges, rounds, damping)
     ranks.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 
+def _staged_part(spark: SparkSession, staging: str, status: str, schema: str) -> DataFrame:
+    if hadoop_path_exists(spark, f"{staging}/status={status}"):
+        return spark.read.parquet(f"{staging}/status={status}")
+    return spark.createDataFrame([], schema)
+
+
 # -- typed CSV reading ---------------------------------------------------------------
 
 _QUOTED = r'"[^"]*(?:""[^"]*)*"'

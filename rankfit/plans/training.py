@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rankfit.operators import regression as R
 from rankfit.operators.resumable import StoppedEarly
 from rankfit.plans.reference_sql import descent_sql
-from rankfit.session import hadoop_list_dirs, hadoop_path_exists, table, work_path
+from rankfit.session import checkpointed, hadoop_list_dirs, hadoop_path_exists, table, work_path
 from rankfit.sources.flights import current_flights
 
 # Weights at which the single-step reports are evaluated.
@@ -313,12 +313,10 @@ def revenue_gradient_descent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _idx_frame(spark, trace[-1])
 
 
-def delay_points(flights: DataFrame, with_label: bool = True) -> DataFrame:
+def delay_points(current: DataFrame, with_label: bool = True) -> DataFrame:
     """Current, non-cancelled flights as points ``y = arr_delay``,
     ``x = [dep_delay / 60, distance / 1000, 1]``."""
-    cur = current_flights(flights).where(
-        ~F.col("cancelled") & F.col("dep_delay").isNotNull() & F.col("distance").isNotNull()
-    )
+    cur = current.where(~F.col("cancelled") & F.col("dep_delay").isNotNull() & F.col("distance").isNotNull())
     if with_label:
         cur = cur.where(F.col("arr_delay").isNotNull())
     return cur.select(
@@ -328,14 +326,14 @@ def delay_points(flights: DataFrame, with_label: bool = True) -> DataFrame:
     )
 
 
-def delay_model(flights: DataFrame) -> np.ndarray:
-    """Least-squares weights of the arrival-delay model."""
-    return R.least_squares(R.moments(delay_points(flights), 3)[()])
+def delay_model(current: DataFrame) -> np.ndarray:
+    """Least-squares weights of the arrival-delay model over current flights."""
+    return R.least_squares(R.moments(delay_points(current), 3)[()])
 
 
 def flight_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn the arrival-delay model and write its weights to a model table."""
-    w = delay_model(table(spark, tables_dir, "flights"))
+    w = delay_model(current_flights(table(spark, tables_dir, "flights")))
     path = work_path(spark, "delay-model")
     _idx_frame(spark, w).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -343,10 +341,11 @@ def flight_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_delay_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted arrival delay of every current, non-cancelled flight with a known
-    departure delay."""
-    flights = table(spark, tables_dir, "flights")
-    w = delay_model(flights)
-    scored = delay_points(flights, with_label=False)
+    departure delay.  The current flights are materialised once and serve both the
+    model pass and the scoring."""
+    current = checkpointed(current_flights(table(spark, tables_dir, "flights")))
+    w = delay_model(current)
+    scored = delay_points(current, with_label=False)
     return R.residuals(scored.withColumn("label", F.lit(0.0)), w.tolist()).select(
         "flight_id", F.col("prediction").alias("predicted")
     )

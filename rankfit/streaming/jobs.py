@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rankfit.operators.pagerank import ROUNDS, pagerank
 from rankfit.operators.upsert import BUCKET, read_latest_table, upsert_latest
 from rankfit.plans.ingest import split_edges
-from rankfit.session import hadoop_path_exists, work_path
+from rankfit.session import bounded_broadcast, hadoop_path_exists, work_path
 from rankfit.sources.flights import flight_edges
 from rankfit.sources.lines import BINARY_FILE_SCHEMA, lines_from_files
 
@@ -61,13 +61,14 @@ def stream_flight_edges(spark: SparkSession, source_dir: str, out_dir: str, file
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         lines = lines_from_files(batch).persist()
         try:
             lines.where(F.col("line_no") == 1).select(F.col("value").alias("header")).distinct().write.mode(
                 "overwrite"
             ).parquet(f"{out_dir}/headers/batch={batch_id}")
-            headers = spark.read.parquet(f"{out_dir}/headers").select("header").distinct()
-            data = lines.join(F.broadcast(headers), lines["value"] == headers["header"], "left_anti")
+            headers, _ = bounded_broadcast(session.read.parquet(f"{out_dir}/headers").select("header").distinct())
+            data = lines.join(headers, lines["value"] == headers["header"], "left_anti")
             edges, bad = split_edges(data)
             kept = edges.join(data.select("file_name", "line_no", "value"), ["file_name", "line_no"])
             kept.write.mode("overwrite").parquet(f"{out_dir}/edges/batch={batch_id}")
@@ -84,8 +85,8 @@ def read_stream_edges(spark: SparkSession, out_dir: str) -> DataFrame:
     edges = _read_or_empty(
         spark, f"{out_dir}/edges", "file_name string, line_no bigint, src string, dst string, value string"
     )
-    headers = _read_or_empty(spark, f"{out_dir}/headers", "header string").select("header").distinct()
-    return edges.join(F.broadcast(headers), edges["value"] == headers["header"], "left_anti").select("src", "dst")
+    headers, _ = bounded_broadcast(_read_or_empty(spark, f"{out_dir}/headers", "header string").select("header").distinct())
+    return edges.join(headers, edges["value"] == headers["header"], "left_anti").select("src", "dst")
 
 
 # -- flight records --------------------------------------------------------------------
@@ -105,13 +106,14 @@ def stream_route_counts(spark: SparkSession, source: str, out_dir: str, files_pe
     counts_path = f"{out_dir}/bucket_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         touched = upsert_latest(batch, current_path, "flight_id", "loaded_at")
         if not touched:
             return
-        current = spark.read.parquet(current_path).where(F.col(BUCKET).isin(touched))
+        current = session.read.parquet(current_path).where(F.col(BUCKET).isin(touched))
         counts = flight_edges(current, BUCKET).groupBy(BUCKET, "src", "dst").agg(F.count(F.lit(1)).alias("flights"))
         # Buckets whose flights all lost their route must be emptied too.
-        emptied = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+        emptied = session.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
         counts = counts.unionByName(
             emptied.select(BUCKET, F.lit(None).cast("bigint").alias("src"), F.lit(None).cast("bigint").alias("dst"),
                            F.lit(0).cast("long").alias("flights")),
@@ -141,7 +143,7 @@ def stream_airport_ranks(spark: SparkSession, source: str, out_dir: str, files_p
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not upsert_latest(batch, current_path, "flight_id", "loaded_at"):
             return
-        edges = flight_edges(read_latest_table(spark, current_path))
+        edges = flight_edges(read_latest_table(batch.sparkSession, current_path))
         ranks = pagerank(edges, ROUNDS).select(F.col("node").alias("airport_id"), "rank")
         ranks.write.mode("overwrite").parquet(ranks_path)
 
