@@ -213,7 +213,7 @@ def run_rounds(
     ranks: DataFrame,
     start_round: int,
     end_round: int,
-    checkpoint_every: int = 10,
+    checkpoint_every: int = 5,
     on_round: Callable[[int, DataFrame], None] | None = None,
 ) -> DataFrame:
     """Advance ``ranks`` (the ranks after ``start_round``) to round ``end_round``.
@@ -242,7 +242,7 @@ def pagerank(
     damping: float = DAMPING,
     graph_cols: Sequence[str] = (),
     strategy: str = "auto",
-    checkpoint_every: int = 10,
+    checkpoint_every: int = 5,
     broadcast_max_nodes: int = DEFAULT_BROADCAST_MAX_ROWS,
     num_partitions: int | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
