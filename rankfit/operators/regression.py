@@ -252,3 +252,48 @@ def mean_squared_error(points: DataFrame, w: Sequence[float]) -> float:
     """Exact mean of ``(w . x - y)²`` over ``points`` in one pass."""
     sse, _, m = squared_errors(points, [list(w)])[0]
     return sse / m if m else math.nan
+
+
+# -- trainers as DataFrame operators ------------------------------------------------------
+
+
+def _trace(points: DataFrame, init_w: Sequence[float], epochs: int, step_size: float) -> list[np.ndarray]:
+    from pyspark import StorageLevel
+
+    kept = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return descend(moments(kept, len(init_w))[()], init_w, epochs, step_size, kept)
+    finally:
+        kept.unpersist()
+
+
+def batch_gradient_descent(points: DataFrame, init_w: Sequence[float], epochs: int, step_size: float) -> DataFrame:
+    """``(idx, weight)`` after ``epochs`` full-batch steps from ``init_w`` (zero epochs
+    return ``init_w``; no points is an error)."""
+    trace = _trace(points, init_w, epochs, step_size)
+    return weights_frame(points.sparkSession, trace[-1] if trace else list(init_w))
+
+
+def gradient_descent_trace(points: DataFrame, init_w: Sequence[float], epochs: int, step_size: float) -> DataFrame:
+    """``(epoch, idx, weight)``: the weights after every epoch 1..epochs."""
+    trace = _trace(points, init_w, epochs, step_size)
+    rows = [(k + 1, j, float(v)) for k, w in enumerate(trace) for j, v in enumerate(w)]
+    return points.sparkSession.createDataFrame(rows, "epoch int, idx int, weight double")
+
+
+def step_size_sweep(points: DataFrame, init_w: Sequence[float], configs: Sequence[tuple[float, int]]) -> DataFrame:
+    """``(step_size, epochs, idx, weight)``: one model per ``(step_size, epochs)`` from the
+    same start, all from one moments pass; divergent weights are returned as they are."""
+    from pyspark import StorageLevel
+
+    kept = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        mom = moments(kept, len(init_w))[()]
+        rows = []
+        for step, epochs in configs:
+            trace = descend(mom, init_w, epochs, step, kept)
+            final = trace[-1] if trace else np.asarray(init_w, dtype=float)
+            rows.extend((float(step), int(epochs), j, float(v)) for j, v in enumerate(final))
+    finally:
+        kept.unpersist()
+    return points.sparkSession.createDataFrame(rows, "step_size double, epochs int, idx int, weight double")

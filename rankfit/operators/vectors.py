@@ -58,3 +58,10 @@ def linear_dataset(
         (F.lit(float(slope)) * x + F.lit(float(intercept))).alias("label"),
         F.array(x, F.lit(1.0)).alias("features"),
     )
+
+
+def linear_range(spark, start: float, stop: float, step: float, slope: float = 1.0, intercept: float = 2.0) -> DataFrame:
+    """``(label, features)`` rows ``(slope * x + intercept, [x, 1.0])`` for one stepped
+    range (``stop`` included when reached)."""
+    spec = spark.createDataFrame([(0, float(start), float(stop), float(step))], "spec_id long, start double, stop double, step double")
+    return linear_dataset(spec, slope=slope, intercept=intercept).select("label", "features")

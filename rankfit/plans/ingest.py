@@ -32,24 +32,35 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "flight_lines").select("file_name", "line_no", "value")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` plus ``n_fields``, ``src`` and ``dst`` (NULL on bad lines)."""
+def fields_needed(src_index: int = SRC_FIELD, dst_index: int = DST_FIELD) -> int:
+    """Fields a line must keep to yield an edge (five for the default fields 3 and 4)."""
+    return max(src_index, dst_index) + 1
+
+
+def classify_lines(lines: DataFrame, src_index: int = SRC_FIELD, dst_index: int = DST_FIELD) -> DataFrame:
+    """``lines`` plus ``n_fields``, ``src`` and ``dst`` (NULL on bad lines).
+
+    A line needs more fields than the larger of the two indexes.
+    """
     n = field_count("value")
-    good = n >= MIN_FIELDS
+    good = n >= fields_needed(src_index, dst_index)
     return lines.select(
         *lines.columns,
         n.alias("n_fields"),
-        F.when(good, field("value", SRC_FIELD)).alias("src"),
-        F.when(good, field("value", DST_FIELD)).alias("dst"),
+        F.when(good, field("value", src_index)).alias("src"),
+        F.when(good, field("value", dst_index)).alias("dst"),
     )
 
 
-def split_edges(data_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_edges(
+    data_lines: DataFrame, src_index: int = SRC_FIELD, dst_index: int = DST_FIELD
+) -> tuple[DataFrame, DataFrame]:
     """``(edges, bad)`` from non-header lines: ``edges`` is
     ``(file_name, line_no, src, dst)``, ``bad`` is ``(file_name, line_no, value, n_fields)``."""
-    classified = classify_lines(data_lines)
-    edges = classified.where(F.col("n_fields") >= MIN_FIELDS).select("file_name", "line_no", "src", "dst")
-    bad = classified.where(F.col("n_fields") < MIN_FIELDS).select("file_name", "line_no", "value", "n_fields")
+    needed = fields_needed(src_index, dst_index)
+    classified = classify_lines(data_lines, src_index, dst_index)
+    edges = classified.where(F.col("n_fields") >= needed).select("file_name", "line_no", "src", "dst")
+    bad = classified.where(F.col("n_fields") < needed).select("file_name", "line_no", "value", "n_fields")
     return edges, bad
 
 

@@ -98,3 +98,9 @@ def test_typed_parse_agrees_with_python_csv(spark, odd):
 def test_classify_keeps_every_line(spark):
     df = classify_lines(lines_frame(spark, ["a,b", "x,x,x,1,2"]))
     assert df.count() == 2 and df.where(F.col("src").isNull()).count() == 1
+
+
+def test_other_field_positions(spark):
+    edges, bad = split_edges(lines_frame(spark, ["a,b,c", "a,b"]), src_index=0, dst_index=2)
+    assert [(r.src, r.dst) for r in edges.collect()] == [("a", "c")]
+    assert [r.line_no for r in bad.collect()] == [2]

@@ -105,3 +105,20 @@ def test_least_squares_is_exact_and_minimum_norm(spark):
     dup = spark.createDataFrame([(2.0 * v, [v, v, 1.0]) for v in (1.0, 2.0, 3.0, 4.0)], "label double, features array<double>")
     w2 = R.least_squares(R.moments(dup, 3)[()])
     assert w2 == pytest.approx([1.0, 1.0, 0.0], abs=1e-9)
+
+
+def test_trainer_operators_agree(spark, line10):
+    final = {r.idx: r.weight for r in R.batch_gradient_descent(line10, [0.0, 0.0], 15, 1e-7).collect()}
+    assert final[0] == pytest.approx(0.000458914040165, rel=1e-9)
+    trace = R.gradient_descent_trace(line10, [0.0, 0.0], 2, 1e-7).collect()
+    assert {(r.epoch, r.idx): r.weight for r in trace}[(2, 1)] == pytest.approx(4.79993832e-06, rel=1e-9)
+    sweep = {(r.step_size, r.epochs, r.idx): r.weight for r in R.step_size_sweep(line10, [0.0, 0.0], [(1e-3, 100), (1e-2, 0)]).collect()}
+    assert sweep[(1e-3, 100, 1)] == pytest.approx(0.178353565739, rel=1e-9)
+    assert sweep[(1e-2, 0, 0)] == 0.0
+
+
+def test_linear_range_includes_the_stop(spark):
+    from rankfit.operators.vectors import linear_range
+
+    rows = sorted((r.features[0], r.label) for r in linear_range(spark, 1, 19, 2).collect())
+    assert rows[0] == (1.0, 3.0) and rows[-1] == (19.0, 21.0) and len(rows) == 10
