@@ -152,6 +152,20 @@ def unknown_airport_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(known, "airport_id", "left_anti")
 
 
+def region_rank_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the centrality sits: total 50-round PageRank of the airports of each region
+    over current flights, with the ranked airport count and the top airport's share of the
+    region's rank.  Airports missing from the dimension are grouped under a NULL region."""
+    ranks = _airport_ranks(flight_edges(_current(spark, tables_dir)))
+    airports = table(spark, tables_dir, "airports").select("airport_id", "region")
+    placed = ranks.join(airports, "airport_id", "left")
+    return placed.groupBy("region").agg(
+        F.count(F.lit(1)).alias("airports"),
+        F.sum("rank").alias("rank_mass"),
+        (F.max("rank") / F.sum("rank")).alias("top_share"),
+    )
+
+
 # -- reference SQL (DuckDB, tables as views) --------------------------------------------
 
 CURRENT_FLIGHTS_SQL = (
@@ -212,3 +226,8 @@ STREAMING_ROUTE_COUNTS_SQL = (
     f"SELECT src AS origin_airport_id, dst AS dest_airport_id, count(*) AS flights "
     f"FROM ({CURRENT_EDGES_SQL}) GROUP BY src, dst"
 )
+REGION_RANK_MASS_SQL = pagerank_sql(
+    CURRENT_EDGES_SQL, ROUNDS,
+    tail="SELECT a.region, count(*) AS airports, sum(r.rank) AS rank_mass, max(r.rank) / sum(r.rank) AS top_share "
+    "FROM ranks r LEFT JOIN airports a ON a.airport_id = r.node GROUP BY a.region",
+)

@@ -17,7 +17,7 @@ CASES = [
     (flights, "flight_upsert_latest"), (flights, "route_pagerank"), (flights, "unknown_airport_refs"),
     (flights, "route_multiplicity"), (flights, "top_ranked_airports"), (flights, "carrier_airport_ranks"),
     (flights, "monthly_airport_ranks"), (flights, "airport_rank_change"), (flights, "airport_departures"),
-    (flights, "pagerank_broadcast"),
+    (flights, "pagerank_broadcast"), (flights, "region_rank_mass"),
     (links, "top_ranked_pages"), (links, "pagerank_round_summary"), (links, "unranked_nodes"),
     (links, "dead_end_nodes"), (links, "graph_shape_summary"), (links, "edges_from_adjacency"),
     (links, "build_adjacency"), (links, "out_degree"), (links, "initial_ranks"), (links, "rank_contributions"),
