@@ -30,6 +30,8 @@ that many rounds of recomputation.
 from __future__ import annotations
 
 import math
+import uuid
+from decimal import Decimal
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
@@ -53,8 +55,9 @@ def initial_ranks(edges: DataFrame, graph_cols: Sequence[str] = ()) -> DataFrame
 
 def rank_update(contributions: DataFrame, damping: float = DAMPING, graph_cols: Sequence[str] = ()) -> DataFrame:
     """``(graph_cols.., node, rank)``: ``(1 - d) + d * sum(contribution)`` per destination."""
+    base = float(Decimal(1) - Decimal(repr(float(damping))))
     return contributions.groupBy(*graph_cols, F.col("dst").alias("node")).agg(
-        ((1.0 - damping) + damping * F.sum("contribution")).alias("rank")
+        (F.lit(base) + F.lit(float(damping)) * F.sum("contribution")).alias("rank")
     )
 
 
@@ -117,6 +120,8 @@ class PageRankPlan:
         self.graph_cols = list(graph_cols)
         self.keys = [*self.graph_cols, "src"]
         self.damping = float(damping)
+        # The constant term 1 - d, computed in decimal so that d = 0.85 gives exactly 0.15.
+        self.base = float(Decimal(1) - Decimal(repr(self.damping)))
         self.spark = edges.sparkSession
         self._cached: list[DataFrame] = []
         weighted = self._keep(
@@ -178,32 +183,63 @@ class PageRankPlan:
             seeds = seeds.unionByName(initial_ranks(self.hot_edges, self.graph_cols))
         return seeds
 
-    def _contributions(self, edges: DataFrame, sending: DataFrame) -> DataFrame:
-        return edges.join(sending, self.keys).select(
-            *self.graph_cols, "dst", (F.col("rank") * F.col("weight")).alias("contribution")
-        )
+    def _views(self) -> dict[str, str]:
+        """Temporary view names of the prepared edges, registered once per plan."""
+        if not hasattr(self, "_view_names"):
+            tag = uuid.uuid4().hex[:12]
+            self._view_names = {"edges": f"rankfit_edges_{tag}"}
+            self.edges.createOrReplaceTempView(self._view_names["edges"])
+            if self.hot_edges is not None:
+                self._view_names["hot"] = f"rankfit_hot_edges_{tag}"
+                self._view_names["hot_sources"] = f"rankfit_hot_sources_{tag}"
+                self.hot_edges.createOrReplaceTempView(self._view_names["hot"])
+                self.hot_sources.createOrReplaceTempView(self._view_names["hot_sources"])
+        return self._view_names
 
     def step(self, ranks: DataFrame) -> DataFrame:
-        """One round: ranks of round k to ranks of round k + 1."""
-        sending = ranks.withColumnRenamed("node", "src")
-        if self.strategy == "broadcast":
-            contributions = self._contributions(self.edges, F.broadcast(sending))
-        else:
-            # Both sides are hash-partitioned on the key already, so a shuffled hash
-            # join needs no exchange; the hint also keeps the planner from
-            # broadcasting a side it merely estimates to be small.
-            contributions = self._contributions(self.edges, sending.hint("shuffle_hash"))
-            if self.hot_edges is not None:
-                hot_ranks = sending.join(self.hot_sources, self.keys, "left_semi")
-                contributions = contributions.unionByName(
-                    self._contributions(self.hot_edges, F.broadcast(hot_ranks))
-                )
-        return rank_update(contributions, self.damping, self.graph_cols)
+        """One round: ranks of round k to ranks of round k + 1.
+
+        The round is one SQL statement over temporary views: it is planned the same way
+        as the equivalent DataFrame calls but costs a single analysis per round.  In the
+        partitioned plan both join sides are hash-partitioned on the key already, so the
+        shuffled hash join needs no exchange; the hint also keeps the planner from
+        broadcasting a side it merely estimates to be small.
+        """
+        views = self._views()
+        prev = f"rankfit_ranks_{uuid.uuid4().hex[:12]}"
+        ranks.createOrReplaceTempView(prev)
+        g = [f"`{c}`" for c in self.graph_cols]
+        on = " AND ".join([f"e.{c} = r.{c}" for c in g] + ["e.src = r.node"])
+        keys_e = "".join(f"e.{c}, " for c in g)
+        keys = "".join(f"{c}, " for c in g)
+        hint = "BROADCAST(r)" if self.strategy == "broadcast" else "SHUFFLE_HASH(r)"
+        parts = [
+            f"SELECT /*+ {hint} */ {keys_e}e.dst, r.rank * e.weight AS contribution "
+            f"FROM {views['edges']} e JOIN {prev} r ON {on}"
+        ]
+        if self.hot_edges is not None:
+            semi = " AND ".join([f"h.{c} = s.{c}" for c in g] + ["h.node = s.src"])
+            parts.append(
+                f"SELECT /*+ BROADCAST(r) */ {keys_e}e.dst, r.rank * e.weight AS contribution "
+                f"FROM {views['hot']} e JOIN (SELECT /*+ BROADCAST(s) */ h.* FROM {prev} h "
+                f"LEFT SEMI JOIN {views['hot_sources']} s ON {semi}) r ON {on}"
+            )
+        body = " UNION ALL ".join(parts)
+        sql = (
+            f"SELECT {keys}dst AS node, {self.base!r}D + {self.damping!r}D * sum(contribution) AS rank "
+            f"FROM ({body}) c GROUP BY {keys}dst"
+        )
+        try:
+            return self.spark.sql(sql)
+        finally:
+            self.spark.catalog.dropTempView(prev)
 
     def settings(self):
         return loop_settings(self.spark, self.partitions)
 
     def release(self) -> None:
+        for name in getattr(self, "_view_names", {}).values():
+            self.spark.catalog.dropTempView(name)
         for df in self._cached:
             df.unpersist()
 
