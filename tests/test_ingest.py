@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import re
 import io
 import os
 
@@ -63,10 +64,14 @@ def python_parse(value):
     def num(x, kind):
         if x == "":
             return None
+        if kind is int and not re.fullmatch(r"[+-]?[0-9]+", x):
+            raise ValueError(x)  # e.g. a no-break space is not trimmed and not a digit
         return kind(x)
 
     try:
-        ids = (int(f[3]), int(f[4]))
+        if f[3] == "" or f[4] == "":
+            return None
+        ids = (num(f[3], int), num(f[4], int))
         date = datetime.datetime.strptime(f[0], "%Y-%m-%d").date()
         nums = (num(f[2], int), num(f[7], int), num(f[8], float), num(f[9], float), num(f[10], float))
         cancelled = None if f[11] == "" else {0.0: False, 1.0: True}[float(f[11])]
@@ -86,12 +91,9 @@ def test_typed_parse_agrees_with_python_csv(spark, odd):
         parsed = python_parse(r.value)
         if parsed is not None:
             want[(r.file_name, r.line_no)] = parsed
-    simple = {k for k, v in want.items()}
-    # Lines whose quoting Python and Spark read alike must agree exactly.
-    agree = [k for k in simple if k in got]
-    assert len(agree) > 0.9 * len(simple)
-    for k in agree:
-        assert got[k] == pytest.approx(want[k]) or got[k] == want[k]
+    assert set(got) == set(want)
+    for k, row in want.items():
+        assert got[k] == pytest.approx(row) or got[k] == row
     assert not (set(got) & rejected_keys)
 
 
