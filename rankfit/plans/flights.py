@@ -65,10 +65,11 @@ def top_ranked_airports(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     ranks = _airport_ranks(flight_edges(_current(spark, tables_dir)))
     best = top_k(ranks, k, "airport_id")
     airports = table(spark, tables_dir, "airports").select("airport_id", "code", "city")
-    # The top-k side holds at most k rows, so broadcasting it is always safe.
-    return (
-        airports.join(F.broadcast(best), "airport_id", "right")
-        .select("position", "airport_id", "rank", "code", "city")
+    # The top-k side holds at most k rows: broadcast its ids to pick the matching
+    # airports without shuffling the dimension, then attach them (both sides <= k rows).
+    matched = airports.join(F.broadcast(best.select("airport_id")), "airport_id", "left_semi")
+    return best.join(F.broadcast(matched), "airport_id", "left").select(
+        "position", "airport_id", "rank", "code", "city"
     )
 
 
