@@ -129,11 +129,11 @@ class PageRankPlan:
         )
         self.edge_rows = weighted.count()
         configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        # At least two partitions: with one, Spark reports the cached layout as a
-        # single partition and re-shuffles the edges every round to match the ranks.
-        self.partitions = num_partitions or max(
-            2, min(configured, math.ceil(self.edge_rows / ROWS_PER_PARTITION))
-        )
+        # About ROWS_PER_PARTITION weighted edges per task, between two partitions (with
+        # one, Spark reports the cached layout as a single partition and re-shuffles the
+        # edges every round) and four times the session's shuffle width.
+        wanted = math.ceil(self.edge_rows / ROWS_PER_PARTITION)
+        self.partitions = num_partitions or max(2, min(4 * configured, wanted))
         if strategy == "auto":
             strategy = "partitioned"
         if strategy == "broadcast":
