@@ -3,11 +3,57 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rankfit.llm import simhash_dedup
+from rankfit.llm import decontamination, language_id, license_scan, quality, simhash_dedup, toxicity
 from rankfit.session import table
 
 
+def _remainder(count: int):
+    """A fixed part of the documents: CRC-32 of the id as text, modulo ``count``."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(count))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    found = language_id.identify_languages(docs, docs.where(_remainder(3) != 1))
+    return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected quality grade of every document, and whether it is good enough to select."""
+    return quality.grade_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, by SimHash of their 3-word shingles."""
     return simhash_dedup.simhash_components(table(spark, tables_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of a benchmark item inside a document."""
+    return decontamination.find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    scored = toxicity.score_toxicity(docs, docs, labels.where(_remainder(5) != 0))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licences every document names, and where the three most common names stand."""
+    found = license_scan.scan_licenses(table(spark, tables_dir, "documents"))
+    words = F.transform(F.filter("findings", lambda f: f["base"]), lambda f: f["word"].cast("long"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(words).cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        "base_labels",
+        "labels",
+        "score",
+    )
