@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfit.llm import decontamination, language_id, license_scan, quality, simhash_dedup, toxicity
+from rankfit.llm import (
+    chat_rotation,
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    language_id,
+    license_scan,
+    quality,
+    simhash_dedup,
+    source_mixing,
+    toxicity,
+)
 from rankfit.session import table
 
 
@@ -57,3 +68,24 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         "labels",
         "score",
     )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 5, 2, 1 in turn."""
+    mixed = source_mixing.mix_sources(table(spark, tables_dir, "documents"), (5, 2, 1), max_epochs=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as a training text, once for each of its participants."""
+    return chat_rotation.rotate_perspectives(table(spark, tables_dir, "conversations"))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings that are near copies of others, by a cosine of 0.95 or more."""
+    return embedding_dedup.link_embeddings(table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extraction.extract_main_text(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text"))
