@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from math import prod
 
 import numpy as np
 import pandas as pd
@@ -55,17 +56,17 @@ _REMEMBERED = 300_000
 
 def clause_weight(symbols: list[tuple[str | None, float]]) -> float:
     """What the transducers emit for a clause, given the symbol and weight of each word."""
-    total, left = 0.0, dict.fromkeys(REACH, 0)
-    for kind, weight in symbols:
-        gain = float(np.prod([GAIN[k] for k in GAIN if left[k]]))
-        if kind == INSULT:
-            total += weight * gain
-        elif kind == TARGET and left[THREAT]:
-            total += THREAT_WEIGHT * gain
-            left[THREAT] = 0
-        left = {k: max(0, n - 1) for k, n in left.items()}
+    total, until = 0.0, dict.fromkeys(REACH, -1)
+    for at, (kind, weight) in enumerate(symbols):
+        if kind is None:
+            continue
+        if kind == INSULT or kind == TARGET and until[THREAT] >= at:
+            gain = prod(factor for k, factor in GAIN.items() if until[k] >= at)
+            total += gain * (weight if kind == INSULT else THREAT_WEIGHT)
+        if kind == TARGET:
+            until[THREAT] = -1
         if kind in REACH:
-            left[kind] = REACH[kind]
+            until[kind] = at + REACH[kind]
     return total
 
 
@@ -93,9 +94,12 @@ class ToxicityGrammar:
     def weight(self, text: str | None) -> float:
         """What all clauses of a text weigh together."""
         lowered = (text or "").lower()
-        if not any(self.symbol(w)[0] in (INSULT, THREAT) for w in set(_WORD.findall(lowered))):
+        words = set(_WORD.findall(lowered))
+        telling = [w for w in words if self.symbol(w)[0] in (INSULT, THREAT)]
+        if not telling:
             return 0.0
-        return sum(clause_weight([self.symbol(w) for w in _WORD.findall(c)]) for c in _CLAUSE_END.split(lowered))
+        clauses = (c for c in _CLAUSE_END.split(lowered) if any(w in c for w in telling))
+        return sum(clause_weight([self.symbol(w) for w in _WORD.findall(c)]) for c in clauses)
 
     def score(self, text: str | None) -> float:
         weight = self.weight(text)
@@ -105,8 +109,11 @@ class ToxicityGrammar:
 _SEEDS = {kind: frozenset(words.split()) for kind, words in WORDS.items()}
 
 
-def _telling_terms(sample: DataFrame) -> DataFrame:
-    """``(doc_id, toxic, terms)``: which telling terms each text has; few texts have none."""
+def _telling_terms(sample: DataFrame, toxic: float, clean: float) -> DataFrame:
+    """``(doc_id, toxic, terms)``: the telling terms of each text that has any.
+
+    ``toxic`` and ``clean`` count the texts of ``sample`` with either label.
+    """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     terms = F.flatten(
         F.transform(
@@ -118,13 +125,12 @@ def _telling_terms(sample: DataFrame) -> DataFrame:
         )
     )
     having = sample.select("doc_id", "toxic", F.explode(F.array_distinct(terms)).alias("term")).where("term <> ''")
-    toxic, clean = (float(sample.where(F.col("toxic") == side).count()) for side in (1, 0))
     counts = having.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
     a, b, n = F.col("a"), F.col("b"), F.col("a") + F.col("b")
     part = lambda seen, share: F.when(seen > 0, seen * F.log(seen / (n * share))).otherwise(0.0)
     surprise = 2 * (part(a, toxic / (toxic + clean)) + part(b, clean / (toxic + clean)))
     share_a, share_b = (a + 0.5) / (toxic + 1), (b + 0.5) / (clean + 1)
-    telling = counts.where((surprise > 15) & (a / toxic > 9 * b / max(clean, 1.0))).select(
+    telling = counts.where((surprise > 15) & (a / toxic > 9 * b / clean)).select(
         "term", F.least(F.log(share_a / share_b), F.lit(6.0)).alias("weight"), surprise.alias("surprise")
     )
     best = F.broadcast(telling.orderBy(F.desc("surprise"), "term").limit(MOST_TERMS))
@@ -175,11 +181,18 @@ def _best_cut(weights: np.ndarray, toxic: np.ndarray) -> float:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> ToxicityGrammar:
-    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1)."""
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+
+    Without texts of both labels, the grammar knows only its own list.
+    """
     known = sampled(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "toxic", per_label)
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(known), "doc_id")
     sample = checkpointed(texts)
-    rows = [(r["toxic"], [tuple(t) for t in sorted(r["terms"])]) for r in _telling_terms(sample).orderBy("doc_id").collect()]
+    toxic, clean = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    if not toxic or not clean:
+        return ToxicityGrammar()
+    telling = _telling_terms(sample, float(toxic), float(clean)).orderBy("doc_id").collect()
+    rows = [(r["toxic"], [tuple(t) for t in sorted(r["terms"])]) for r in telling]
     grammar = ToxicityGrammar(choose_terms(rows))
     weighed = sample.select("toxic", _text_udf(grammar.weight)("text").alias("weight")).toPandas()
     grammar.cut = _best_cut(weighed["weight"].to_numpy(float), weighed["toxic"].to_numpy() == 1)
@@ -203,7 +216,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, per_
     """``(doc_id, score, predicted)`` for every row of ``docs``, repeated rows included.
 
     The grammar is learned from the documents of ``labelled`` that have a row in ``labels``;
-    without any, it knows only its own list.  ``predicted`` is 1 from a score of 0.5.
+    without both labels, it knows only its own list.  ``predicted`` is 1 from a score of 0.5.
     """
     scored = docs.select("doc_id", toxicity("text", fit_toxicity(labelled, labels, per_label)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
