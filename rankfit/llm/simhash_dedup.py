@@ -92,7 +92,8 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 2, crowded: int =
         whole = sum(1 << b for b in part)
         blanked += [whole & ~(1 << b) for b in part]
         first_of_segment += [b == part[0] for b in part]
-    index = fingerprints.select("fp", F.posexplode(_masks(blanked)).alias("slot", "mask")).select(
+    spread = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    index = spread.select("fp", F.posexplode(_masks(blanked)).alias("slot", "mask")).select(
         "fp", "slot", F.col("fp").bitwiseAND(F.col("mask")).alias("key")
     )
     full = index.groupBy("slot", "key").agg(F.count("*").alias("n")).where(F.col("n") > crowded)
@@ -164,7 +165,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     prints = checkpointed(docs.select("doc_id", simhash("text", shingle_words).alias("fp")))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "fp").alias("row")
-    best = prints.join(fingerprint_groups(prints, max_bits), "fp").groupBy("root").agg(F.min(order).alias("best"))
+    first = prints.groupBy("fp").agg(F.min(order).alias("first"))
+    best = first.join(fingerprint_groups(prints, max_bits), "fp").groupBy("root").agg(F.min("first").alias("best"))
     repeated = prints.groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
     kept = best.select(F.col("best.doc_id").alias("id"), F.col("best.fp").alias("kept")).alias("k").join(
         repeated.alias("r"), F.col("k.id").eqNullSafe(F.col("r.doc_id"))

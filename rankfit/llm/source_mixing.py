@@ -17,11 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankfit.session import checkpointed
+from rankfit.session import bounded_broadcast, checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents are counted in so many hash buckets, and those of the last bucket again.
 _BUCKETS = 1024
+# Up to so many sources, what is known of each is sent to all tasks.
+_FEW_SOURCES = 200_000
 
 
 def numbered_sources(sources: DataFrame) -> DataFrame:
@@ -64,9 +66,9 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], max_epochs: f
     return ranked.select("source", "source_size", "rank", share.alias("target"))
 
 
-def _edge(sizes: DataFrame, bucket: str, keys: list[str]) -> DataFrame:
+def _edge(sizes: DataFrame, bucket: str) -> DataFrame:
     """For each source the bucket in which its wanted words are reached, and the words before it."""
-    counted = sizes.groupBy("rank", "wanted", *keys, bucket).agg(F.sum("size").alias("here"))
+    counted = sizes.groupBy("rank", "wanted", bucket).agg(F.sum("size").alias("here"))
     running = F.sum("here").over(Window.partitionBy("rank").orderBy(bucket))
     return counted.withColumn("upto", running).where(
         (F.col("upto") > F.col("wanted")) & (F.col("upto") - F.col("here") <= F.col("wanted"))
@@ -98,11 +100,13 @@ def mix_sources(
     plan = targets.withColumn("whole", F.floor(epochs)).withColumn(
         "wanted", F.round((epochs - F.col("whole")) * F.col("source_size")).cast("long")
     )
-    plan = checkpointed(plan).withColumnRenamed("source", "of_source")
+    plan, sources = bounded_broadcast(checkpointed(plan).withColumnRenamed("source", "of_source"), _FEW_SOURCES)
+    # An edge is one row for each source, so it is as small as the plan.
+    small = F.broadcast if sources <= _FEW_SOURCES else lambda side: side
     placed = sizes.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
-    placed = placed.join(_edge(placed, "first", []), "rank", "left")
+    placed = placed.join(small(_edge(placed, "first")), "rank", "left")
     inner = placed.where(F.col("first") == F.col("first_edge")).withColumn("wanted", F.col("wanted") - F.col("first_before"))
-    placed = placed.join(_edge(inner, "second", []), "rank", "left")
+    placed = placed.join(small(_edge(inner, "second")), "rank", "left")
 
     on_edge = F.coalesce((F.col("first") == F.col("first_edge")) & (F.col("second") == F.col("second_edge")), F.lit(False))
     # Without an edge the whole source is wanted once more.
