@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfit.session import bounded_broadcast
+from rankfit.session import bounded_broadcast, checkpointed
 
 LEAST_IMPORTANCE = 0.3
 # A site's node is judged once so many different pages have it.
@@ -170,7 +170,8 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
     own marks only.  Repeated rows are each extracted.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    branches, _ = bounded_broadcast(repeated_branches(pages, least_importance, least_pages).withColumnRenamed("host", "__host"), 100_000)
+    found = checkpointed(repeated_branches(pages, least_importance, least_pages).withColumnRenamed("host", "__host"))
+    branches, _ = bounded_broadcast(found, 100_000)
 
     @F.pandas_udf("string")
     def extracted(texts: pd.Series, repeated: pd.Series) -> pd.Series:
