@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Characters stripped from both ends of an id field: U+0000 to U+0020 inclusive.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # The header of the delivered on-time files, in field order.
 FLIGHT_CSV_FIELDS = [
@@ -31,7 +31,7 @@ def _col(c: Column | str) -> Column:
 def without_trailing_empty_fields(value: Column | str) -> Column:
     """The line with its trailing commas removed, so that splitting it drops trailing
     empty fields."""
-    return F.regexp_replace(_col(value), ",+$", "")
+    return F.regexp_replace(_col(value), r",+\z", "")
 
 
 def field_count(value: Column | str) -> Column:

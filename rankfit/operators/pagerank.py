@@ -32,6 +32,7 @@ from __future__ import annotations
 import math
 import uuid
 from decimal import Decimal
+from itertools import count
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
@@ -128,12 +129,10 @@ class PageRankPlan:
             weighted_edges(edges.select(*self.graph_cols, "src", "dst"), self.graph_cols)
         )
         self.edge_rows = weighted.count()
-        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        # About ROWS_PER_PARTITION weighted edges per task, between two partitions (with
+        # About ROWS_PER_PARTITION weighted edges per task, in two partitions at least: with
         # one, Spark reports the cached layout as a single partition and re-shuffles the
-        # edges every round) and four times the session's shuffle width.
-        wanted = math.ceil(self.edge_rows / ROWS_PER_PARTITION)
-        self.partitions = num_partitions or max(2, min(4 * configured, wanted))
+        # edges every round.
+        self.partitions = num_partitions or max(2, math.ceil(self.edge_rows / ROWS_PER_PARTITION))
         if strategy == "auto":
             strategy = "partitioned"
         if strategy == "broadcast":
@@ -326,26 +325,28 @@ def round_summaries(
 def pagerank_until_converged(
     edges: DataFrame,
     tolerance: float = 1e-9,
-    max_rounds: int = 1000,
     damping: float = DAMPING,
     strategy: str = "auto",
-) -> tuple[DataFrame, int, bool]:
-    """Run rounds until no rank moves by more than ``tolerance`` and the ranked node set
-    stops changing; returns ``(ranks, rounds, converged)``.
+) -> tuple[DataFrame, int]:
+    """Run rounds until no rank moves by more than ``tolerance`` of itself and the ranked
+    node set stops changing; returns ``(ranks, rounds)``.
 
-    ``max_rounds`` bounds runs that never settle (rank can oscillate on periodic graphs).
+    Every run settles: the ranked set only shrinks, and once it is stable each round damps
+    all changes by ``damping``, which must be below 1.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     plan = PageRankPlan(edges, (), damping, strategy)
     try:
         with plan.settings():
-            return _converge(plan, tolerance, max_rounds)
+            return _converge(plan, tolerance)
     finally:
         plan.release()
 
 
-def _converge(plan: PageRankPlan, tolerance: float, max_rounds: int) -> tuple[DataFrame, int, bool]:
+def _converge(plan: PageRankPlan, tolerance: float) -> tuple[DataFrame, int]:
     ranks = checkpointed(plan.seed())
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         new = checkpointed(plan.step(ranks))
         old = ranks.select("node", F.col("rank").alias("old"))
         # A node that appears or disappears counts as an infinite change.
@@ -354,12 +355,11 @@ def _converge(plan: PageRankPlan, tolerance: float, max_rounds: int) -> tuple[Da
             .agg(
                 F.max(
                     F.when(F.col("rank").isNull() | F.col("old").isNull(), F.lit(float("inf")))
-                    .otherwise(F.abs(F.col("rank") - F.col("old")))
+                    .otherwise(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
                 )
             )
             .first()[0]
         )
         ranks = new
         if delta is None or delta <= tolerance:  # None: nothing is ranked any more
-            return ranks, k, True
-    return ranks, max_rounds, False
+            return ranks, k

@@ -145,21 +145,31 @@ class Moments:
     m: int
 
 
-def moments(points: DataFrame, d: int, group_cols: Sequence[str] = ()) -> dict[tuple, Moments]:
+def unusable(d: int):
+    """Whether a point cannot be trained on: no finite label, or not ``d`` finite features."""
+    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
+    features = F.col("features")
+    return ~F.coalesce(finite(F.col("label")) & (F.size(features) == d) & F.forall(features, finite), F.lit(False))
+
+
+def moments(points: DataFrame, d: int, group_cols: Sequence[str] = (), strict: bool = False) -> dict[tuple, Moments]:
     """One pass over ``points`` computing the moments of each group.
 
     Points shorter than ``d`` count as zero-padded (their padded weights never move),
     so groups of different widths share the pass.  Only ``O(d²)`` numbers per group
-    reach the driver.
+    reach the driver.  With ``strict``, a point that is not usable (see `unusable`) is an
+    error; without it, the caller has validated the points.
     """
     x = [F.coalesce(F.get(F.col("features"), j), F.lit(0.0)) for j in range(d)]
-    aggs = [F.count(F.lit(1)).alias("m")]
+    aggs = [F.count(F.lit(1)).alias("m"), F.count_if(unusable(d) if strict else F.lit(False)).alias("bad")]
     for i in range(d):
         for j in range(i, d):
             aggs.append(F.sum(x[i] * x[j]).alias(f"g_{i}_{j}"))
         aggs.append(F.sum(F.col("label") * x[i]).alias(f"b_{i}"))
     out: dict[tuple, Moments] = {}
     for row in points.groupBy(*group_cols).agg(*aggs).collect():
+        if row["bad"]:
+            raise ValueError(f"{row['bad']} of {row['m']} points lack a finite label or {d} finite features")
         gram = np.zeros((d, d))
         xty = np.zeros(d)
         for i in range(d):
@@ -234,18 +244,24 @@ def least_squares(mom: Moments) -> np.ndarray:
     """Minimum-norm least-squares weights from the moments of the points.
 
     The normal equations are solved after scaling ``G`` to a unit diagonal, which undoes
-    the ill-conditioning of features on very different scales; a singular system falls
-    back to the pseudo-inverse, whose solution has the smallest Euclidean norm.
+    the ill-conditioning of features on very different scales.  Where features depend on
+    each other, the part of the solution that changes no prediction is taken out, which
+    leaves the weights with the smallest Euclidean norm.
     """
     if mom.m == 0:
         raise ValueError("least squares over no rows")
     diag = np.diag(mom.gram)
-    if np.all(diag > 0):
-        scale = 1.0 / np.sqrt(diag)
-        scaled = mom.gram * scale[:, None] * scale[None, :]
-        if np.linalg.cond(scaled) < 1e12:
-            return np.linalg.solve(scaled, mom.xty * scale) * scale
-    return np.linalg.pinv(mom.gram, rcond=1e-12, hermitian=True) @ mom.xty
+    scale = np.where(diag > 0, 1.0 / np.sqrt(np.where(diag > 0, diag, 1.0)), 1.0)
+    scaled = mom.gram * scale[:, None] * scale[None, :]
+    values, vectors = np.linalg.eigh(scaled)
+    free = values < 1e-12 * values.max(initial=0.0)
+    if not free.any() and values.min() > 0:
+        return np.linalg.solve(scaled, mom.xty * scale) * scale
+    free |= values <= 0
+    used = vectors[:, ~free]
+    w = used @ ((used.T @ (mom.xty * scale)) / values[~free]) * scale
+    idle, _ = np.linalg.qr(vectors[:, free] * scale[:, None])
+    return w - idle @ (idle.T @ w)
 
 
 def mean_squared_error(points: DataFrame, w: Sequence[float]) -> float:
@@ -262,7 +278,7 @@ def _trace(points: DataFrame, init_w: Sequence[float], epochs: int, step_size: f
 
     kept = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return descend(moments(kept, len(init_w))[()], init_w, epochs, step_size, kept)
+        return descend(moments(kept, len(init_w), strict=True)[()], init_w, epochs, step_size, kept)
     finally:
         kept.unpersist()
 
@@ -288,7 +304,7 @@ def step_size_sweep(points: DataFrame, init_w: Sequence[float], configs: Sequenc
 
     kept = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        mom = moments(kept, len(init_w))[()]
+        mom = moments(kept, len(init_w), strict=True)[()]
         rows = []
         for step, epochs in configs:
             trace = descend(mom, init_w, epochs, step, kept)

@@ -1,57 +1,35 @@
 """Merge batches into a table that keeps the latest row per key.
 
-The table is a Parquet folder partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
-A merge reads only the buckets its batch touches, keeps the row with the greatest
-``order`` per key, materialises the result in the checkpoint folder (so the job never
-overwrites files it is reading) and replaces just those buckets with a dynamic
-partition overwrite.  Applying a batch twice, or batches in any order, gives the same
-table, because "latest per key" is associative, commutative and idempotent.
+A merge only adds: each batch is written to a folder of its own, reduced to its latest row
+per key, and the latest row of all batches is picked on reading.  So a merge costs what its
+batch costs, whatever the size of the table, and no file that holds accepted rows is ever
+rewritten.  A merge that stops half-way leaves the table as it was; repeating it under the
+same name replaces what it left.  Applying a batch twice, or batches in any order, gives the
+same table, because "latest per key" does not depend on order or repetition.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rankfit.session import checkpointed, hadoop_list_dirs
+from rankfit.session import hadoop_path_exists
 from rankfit.sources.flights import latest_by_key
 
-BUCKET = "_bucket"
-
-
-def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
-
-
-def upsert_latest(
-    batch: DataFrame,
-    table_path: str,
-    key: str,
-    order: str,
-    buckets: int = 64,
-) -> list[int]:
-    """Merge ``batch`` into the table at ``table_path`` (created when absent) and return
-    the buckets it rewrote."""
-    spark = batch.sparkSession
-    columns = batch.columns
-    incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    # At most ``buckets`` small integers reach the driver.
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-    if not touched:
-        return []
-    # Dynamic partition overwrites commit partition folders without a root marker, so
-    # the table exists once any bucket folder does.
-    if any(name.startswith(f"{BUCKET}=") for name in hadoop_list_dirs(spark, table_path)):
-        existing = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
-        combined = existing.select(*columns, BUCKET).unionByName(incoming)
-    else:
-        combined = incoming
-    merged = checkpointed(latest_by_key(combined, key, order).select(*columns, BUCKET))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
-    return touched
+
+def upsert_latest(batch: DataFrame, table_path: str, key: str, order: str, name: str | None = None) -> None:
+    """Merge ``batch`` into the table at ``table_path``, which is created when absent.
+
+    ``name`` identifies the batch, so that a repeated merge replaces its own earlier try.
+    """
+    latest = latest_by_key(batch, key, order).select(*batch.columns)
+    latest.write.mode("overwrite").parquet(f"{table_path}/batch={name or uuid.uuid4().hex}")
+
+
+def read_latest_table(spark: SparkSession, table_path: str, key: str, order: str, schema) -> DataFrame:
+    """The latest row per key of everything merged; no rows when nothing was."""
+    if not hadoop_path_exists(spark, table_path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(f"{table_path}/batch=*")
+    return latest_by_key(rows, key, order).select(*rows.columns)

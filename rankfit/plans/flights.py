@@ -43,8 +43,9 @@ def publish(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def flight_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every delivered flight record into a fresh current-flights table."""
     path = work_path(spark, "current-flights")
-    upsert_latest(table(spark, tables_dir, "flights"), path, "flight_id", "loaded_at")
-    return read_latest_table(spark, path)
+    flights = table(spark, tables_dir, "flights")
+    upsert_latest(flights, path, "flight_id", "loaded_at")
+    return read_latest_table(spark, path, "flight_id", "loaded_at", flights.schema)
 
 
 def route_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,6 +161,11 @@ _CSV_OPTIONS = {
 _INT_FIELDS = {"op_carrier_fl_num": "int", "crs_dep_time": "int", "origin_airport_id": "bigint", "dest_airport_id": "bigint"}
 _DOUBLE_FIELDS = ["distance", "dep_delay", "arr_delay"]
 _REQUIRED = ["fl_date", "origin_airport_id", "dest_airport_id"]
+_TYPED_COLUMNS = [
+    "file_name", "line_no", "fl_date", "op_carrier", "op_carrier_fl_num", "origin_airport_id",
+    "dest_airport_id", "origin", "dest", "crs_dep_time", "distance", "dep_delay", "arr_delay", "cancelled",
+]
+_REJECTED_COLUMNS = ["file_name", "line_no", "value", "reason"]
 
 
 def csv_field_count(value) -> F.Column:
@@ -168,14 +173,13 @@ def csv_field_count(value) -> F.Column:
     return F.size(F.split(F.regexp_replace(value, _QUOTED, ""), ",", -1))
 
 
-def parse_flight_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(typed, rejected)`` from non-header lines.
+def judge_flight_csv(lines: DataFrame) -> DataFrame:
+    """Non-header lines with their twelve declared fields, lower-cased and converted, and
+    with ``reason``: the first rule a line breaks, NULL when it fits.
 
-    ``typed`` has ``file_name, line_no`` and the twelve declared fields, lower-cased
-    and converted; ``rejected`` has ``file_name, line_no, value, reason`` with the first
-    rule a line breaks.  The schema is declared, never inferred.
+    The schema is declared, never inferred.
     """
-    text = F.regexp_replace(F.col("value"), "\r$", "")
+    text = F.regexp_replace(F.col("value"), r"\r\z", "")
     # The parse runs inside a generator so that it is evaluated once per line: the
     # checks below reference its fields many times, and filters are not pushed (nor
     # expressions inlined) below a generator.
@@ -209,14 +213,14 @@ def parse_flight_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.lit(None).cast("string")
     for ok, label in reversed(checks):
         reason = F.when(~ok, F.lit(label)).otherwise(reason)
-    judged = converted.withColumn("reason", reason)
-    ordered = [
-        "file_name", "line_no", "fl_date", "op_carrier", "op_carrier_fl_num", "origin_airport_id",
-        "dest_airport_id", "origin", "dest", "crs_dep_time", "distance", "dep_delay", "arr_delay", "cancelled",
-    ]
-    typed = judged.where(F.col("reason").isNull()).select(*ordered)
-    rejected = judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
-    return typed, rejected
+    return converted.select(*_TYPED_COLUMNS, "value", reason.alias("reason"))
+
+
+def parse_flight_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(typed, rejected)`` from non-header lines: the fitting lines' fields, and the others'
+    ``file_name, line_no, value, reason``."""
+    judged = judge_flight_csv(lines)
+    return judged.where("reason IS NULL").select(*_TYPED_COLUMNS), judged.where("reason IS NOT NULL").select(*_REJECTED_COLUMNS)
 
 
 def parse_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,36 +230,11 @@ def parse_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both outcomes are written in one pass, as the two partitions of one table
     (``accepted=true`` holds the typed rows, ``accepted=false`` the quarantine).
     """
-    typed, rejected = parse_flight_csv(drop_headers(_lines(spark, tables_dir)))
+    judged = judge_flight_csv(drop_headers(_lines(spark, tables_dir)))
     path = work_path(spark, "parsed-flights")
-    write_parse_outcome(typed, rejected, path)
-    return read_typed_flights(spark, path)
-
-
-_TYPED_COLUMNS = [
-    "file_name", "line_no", "fl_date", "op_carrier", "op_carrier_fl_num", "origin_airport_id",
-    "dest_airport_id", "origin", "dest", "crs_dep_time", "distance", "dep_delay", "arr_delay", "cancelled",
-]
-
-
-def write_parse_outcome(typed: DataFrame, rejected: DataFrame, path: str) -> None:
-    """Write typed and rejected lines to ``path`` in a single job."""
-    both = typed.select(*typed.columns, F.lit(None).cast("string").alias("value"),
-                        F.lit(None).cast("string").alias("reason"), F.lit(True).alias("accepted")).unionByName(
-        rejected.select(
-            "file_name", "line_no", "value", "reason", F.lit(False).alias("accepted"),
-            *[F.lit(None).cast(typed.schema[c].dataType).alias(c) for c in typed.columns if c not in ("file_name", "line_no")],
-        )
-    )
-    both.write.mode("overwrite").partitionBy("accepted").parquet(path)
-
-
-def read_typed_flights(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/accepted=true").select(*_TYPED_COLUMNS)
-
-
-def read_parse_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/accepted=false").select("file_name", "line_no", "value", "reason")
+    judged.withColumn("accepted", F.col("reason").isNull()).write.mode("overwrite").partitionBy("accepted").parquet(path)
+    outcome = spark.read.schema(judged.withColumn("accepted", F.lit(True)).schema).parquet(path)
+    return outcome.where("accepted").select(*_TYPED_COLUMNS)
 
 
 # -- reference SQL (DuckDB, tables as views) --------------------------------------------

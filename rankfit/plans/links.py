@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfit.operators import graph
+from rankfit.operators.components import connected_components
 from rankfit.operators.pagerank import (
     ROUNDS,
     pagerank as run_pagerank,
@@ -154,12 +155,20 @@ def approx_rank_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 
 
 def pagerank_until_converged(spark: SparkSession, tables_dir: str, tolerance: float = 1e-9) -> DataFrame:
-    """Ranks once no rank moves by more than ``tolerance`` between rounds, with the
-    number of rounds run and whether the run settled."""
-    ranks, rounds, converged = run_until_converged(_edges(spark, tables_dir), tolerance)
-    return ranks.select(
-        "node", "rank", F.lit(rounds).alias("rounds"), F.lit(converged).alias("converged")
-    )
+    """Ranks once no rank moves by more than ``tolerance`` of itself between rounds, with the
+    number of rounds that took."""
+    ranks, rounds = run_until_converged(_edges(spark, tables_dir), tolerance)
+    return ranks.select("node", "rank", F.lit(rounds).alias("rounds"))
+
+
+def link_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The separate islands of the link graph: each page with the smallest page id of its
+    island and the island's number of pages."""
+    lists = table(spark, tables_dir, "link_lists")
+    linked = connected_components(link_edges(lists))
+    nodes = link_nodes(lists).select("node").join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
+    return nodes.join(sizes, "component").select("node", "component", "size")
 
 
 # -- reference SQL (DuckDB, tables as views) --------------------------------------------

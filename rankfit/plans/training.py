@@ -7,6 +7,7 @@ features has ``k + 1`` weights, the last one the intercept.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from contextlib import contextmanager
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from rankfit.operators import regression as R
 from rankfit.operators.resumable import StoppedEarly
 from rankfit.plans.reference_sql import descent_sql
-from rankfit.session import checkpointed, hadoop_list_dirs, hadoop_path_exists, table, work_path
+from rankfit.session import checkpointed, hadoop_list_files, read_text, table, work_path, write_text
 from rankfit.sources.flights import current_flights
 
 # Weights at which the single-step reports are evaluated.
@@ -254,36 +255,24 @@ def resumable_fit(
     w0: Sequence[float],
     epochs: int,
     step_size: float,
-    save_every: int = 50,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Batch gradient descent that saves ``(epoch, idx, weight)`` for every epoch under
-    ``state_dir`` (one committed folder ``upto=<epoch>`` per block of ``save_every``
-    epochs) and resumes
-    from the latest saved epoch.  The final weights go to ``model_path``."""
+    """Batch gradient descent that saves its weights after every epoch.
+
+    Each epoch is one small file ``<epoch>.json`` under ``state_dir``; a run resumes from the
+    latest of them.  The final weights go to ``model_path``.  ``stop_after`` ends the run
+    with `StoppedEarly` after that epoch.
+    """
     spark = points.sparkSession
-    saved = sorted(
-        int(n[5:]) for n in hadoop_list_dirs(spark, state_dir)
-        if n.startswith("upto=") and n[5:].isdigit() and hadoop_path_exists(spark, f"{state_dir}/{n}/_SUCCESS")
-    )
+    saved = [int(n[:-5]) for n in hadoop_list_files(spark, state_dir) if n.endswith(".json") and n[:-5].isdigit()]
     start = max([k for k in saved if k <= epochs], default=0)
-    w = np.asarray(w0, dtype=float)
-    if start:
-        last = spark.read.parquet(f"{state_dir}/upto={start}").where(F.col("epoch") == start).collect()
-        w = np.array([r.weight for r in sorted(last, key=lambda r: r.idx)])
+    w = np.asarray(json.loads(read_text(spark, f"{state_dir}/{start}.json")) if start else w0, dtype=float)
     with persisted(points) as kept:
-        mom = R.moments(kept, len(w0))[()] if start < epochs else None
-        k = start
-        while k < epochs:
-            block = min(save_every, epochs - k)
-            trace = R.descend(mom, w, block, step_size, kept)
-            rows = [(k + i + 1, j, float(v)) for i, wi in enumerate(trace) for j, v in enumerate(wi)]
-            k += block
-            spark.createDataFrame(rows, "epoch int, idx int, weight double").write.mode("overwrite").parquet(
-                f"{state_dir}/upto={k}"
-            )
-            w = trace[-1]
-            if stop_after is not None and k >= stop_after and k < epochs:
+        mom = R.moments(kept, len(w0), strict=True)[()] if start < epochs else None
+        for k in range(start + 1, epochs + 1):
+            w = R.descend(mom, w, 1, step_size, kept)[-1]
+            write_text(spark, f"{state_dir}/{k}.json", json.dumps(w.tolist()))
+            if k == stop_after and k < epochs:
                 raise StoppedEarly(k)
     _idx_frame(spark, w).write.mode("overwrite").parquet(model_path)
     return spark.read.parquet(model_path)
@@ -343,7 +332,10 @@ def flight_delay_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted arrival delay of every current, non-cancelled flight with a known
     departure delay.  The current flights are materialised once and serve both the
     model pass and the scoring."""
-    current = checkpointed(current_flights(table(spark, tables_dir, "flights")))
+    flights = table(spark, tables_dir, "flights").select(
+        "flight_id", "loaded_at", "cancelled", "dep_delay", "arr_delay", "distance"
+    )
+    current = checkpointed(current_flights(flights))
     w = delay_model(current)
     scored = delay_points(current, with_label=False)
     return R.residuals(scored.withColumn("label", F.lit(0.0)), w.tolist()).select(

@@ -97,3 +97,39 @@ def hadoop_list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, fewer if it is shorter.  ``path`` is a URI."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        found = [stream.read() for _ in range(count)]
+    finally:
+        stream.close()
+    return bytes(b for b in found if b >= 0)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that is either there as a whole or not at all."""
+    jvm = spark.sparkContext._jvm
+    target, part = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(f"{path}.part")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(part, True)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    if not fs.rename(part, target):
+        raise OSError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def hadoop_list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``; empty when ``path`` does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()] if fs.exists(hpath) else []

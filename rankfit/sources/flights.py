@@ -3,8 +3,9 @@
 Flight records are delivered more than once: exact re-deliveries repeat a
 ``(flight_id, loaded_at)`` pair, corrections repeat the ``flight_id`` with a later
 ``loaded_at``.  The *current* record of a flight is its row with the greatest
-``loaded_at``.  It is found with ``max_by`` in a grouped aggregation, which Spark
-computes partially on the map side, so repeated ids never pile up in one task.
+``loaded_at``.  It is found with one ``max_by`` per column in a grouped aggregation, which
+Spark computes partially on the map side, so repeated ids never pile up in one task.
+Columns that a job does not use are neither read nor shuffled.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ def latest_by_key(df: DataFrame, key: str, order: str) -> DataFrame:
     Rows tied on ``(key, order)`` must be copies of each other; any of them is returned.
     """
     others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+    return df.groupBy(key).agg(*[F.max_by(c, order).alias(c) for c in others])
 
 
 def current_flights(flights: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 ``read_lines`` reads a folder of UTF-8 text files into one row per line.  Lines end at
 ``\\n``, ``\\r\\n`` or a lone ``\\r``; the ending is not part of the value, and a final
-ending does not start an extra empty line.  Unlike Spark's text source, it keeps a
-byte-order mark at the start of a file, so a file's first line reads exactly as
-delivered.  Each file is decoded and split inside one task (files are the unit of
-delivery, about one month of flights each); the lines are then spread by the scan.
+ending does not start an extra empty line.  Files are read in splits, so a file of any size
+is shared by many tasks; lines are numbered by what the splits before theirs hold.
+
+Spark's text source drops a byte-order mark at the start of a file.  Here it is put back, so
+that a file's first line reads exactly as delivered: the first three bytes of each file tell
+whether it had one.
 
 A *header* is any line whose text equals line 1 of any file.  Header values are few
 (at most one per file), so they are broadcast after a size check.
@@ -13,36 +15,47 @@ A *header* is any line whose text equals line 1 of any file.  Header values are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from rankfit.session import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast
+from concurrent.futures import ThreadPoolExecutor
 
-_LINE_END = r"\r\n|\r|\n"
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from rankfit.session import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast, checkpointed, first_bytes
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_MARK = "\ufeff"
+# What a text source gives, batch or stream: the line, and where its split lies.
+SPLIT_LINES = ["_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value"]
 
 
-def lines_from_files(files: DataFrame) -> DataFrame:
-    """``(file_name, line_no, value)`` from a ``binaryFile`` DataFrame (batch or stream).
+def _marked_files(files: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file that begins with a byte-order mark.
 
-    ``line_no`` is 1-based within the file.  Empty files give no rows.
+    One short read per file; the lines themselves stay with the executors.
     """
-    text = files.select(F.col("path").alias("file_name"), F.decode("content", "UTF-8").alias("text"))
-    body = F.regexp_replace(F.col("text"), f"({_LINE_END})$", "")
-    pieces = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, _LINE_END, -1)
-    )
-    return text.select("file_name", F.posexplode(pieces).alias("pos", "value")).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value"
-    )
+    spark, mark = files.sparkSession, _MARK.encode("utf-8")
+    with ThreadPoolExecutor(16) as pool:
+        names = (r["file_name"] for r in files.toLocalIterator())
+        found = pool.map(lambda name: (name, first_bytes(spark, name, len(mark)) == mark), names)
+        return spark.createDataFrame([(name,) for name, marked in found if marked], "file_name string")
+
+
+def number_lines(split_lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, value)`` from the columns `SPLIT_LINES`; ``line_no`` starts at 1."""
+    # Within a task the rows of a split come one after another, so ids count its lines.
+    rows = checkpointed(split_lines.withColumn("place", F.monotonically_increasing_id()))
+    splits = rows.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = checkpointed(splits.select("file_name", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    marked = _marked_files(starts.where("before = 0").select("file_name").distinct()).withColumn("mark", F.lit(_MARK))
+    side, _ = bounded_broadcast(starts.join(F.broadcast(marked), "file_name", "left"))
+    number = F.col("place") - F.col("first") + F.col("before") + 1
+    value = F.when((number == 1) & F.col("mark").isNotNull(), F.concat("mark", "value")).otherwise(F.col("value"))
+    return rows.join(side, ["file_name", "split"]).select("file_name", number.alias("line_no"), value.alias("value"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, value)`` for every line of every file under ``path``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return lines_from_files(files)
+    return number_lines(spark.read.option("recursiveFileLookup", "true").text(path).selectExpr(*SPLIT_LINES))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """Structured Streaming jobs over arriving flight records and delivered CSV files.
 
 Every job writes through ``foreachBatch`` into Parquet tables under its output folder
-and keeps its progress in ``<out>/_checkpoint``.  Writes are keyed by the micro-batch id
-or replace whole partitions, so a batch replayed after a restart rewrites the same
-files instead of adding rows: a stop at any point neither loses nor repeats input.
+and keeps its progress in ``<out>/_checkpoint``.  Each micro-batch writes a folder named by
+its id, so a batch replayed after a restart rewrites its own files instead of adding rows:
+a stop at any point neither loses nor repeats input.
 
-Flight records are merged into a current-flights table (latest ``loaded_at`` per
-``flight_id``, see ``rankfit.operators.upsert``) whose buckets are the unit of
-incremental work: a batch recomputes only the buckets it touched.
+By default a batch takes all files that have arrived; ``files_per_batch`` makes it smaller.
 """
 
 from __future__ import annotations
@@ -16,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfit.operators.pagerank import ROUNDS, pagerank
-from rankfit.operators.upsert import BUCKET, read_latest_table, upsert_latest
-from rankfit.plans.ingest import split_edges
-from rankfit.session import bounded_broadcast, hadoop_path_exists, work_path
+from rankfit.operators.upsert import read_latest_table, upsert_latest
+from rankfit.plans.ingest import MIN_FIELDS, classify_lines
+from rankfit.session import bounded_broadcast, checkpointed, hadoop_path_exists, work_path
 from rankfit.sources.flights import flight_edges
-from rankfit.sources.lines import BINARY_FILE_SCHEMA, lines_from_files
+from rankfit.sources.lines import SPLIT_LINES, number_lines
 
 FLIGHTS_SCHEMA = (
     "flight_id bigint, fl_date date, carrier string, flight_num int, origin_airport_id bigint, "
@@ -44,39 +42,30 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # -- CSV files to edges ----------------------------------------------------------------
 
 
-def stream_flight_edges(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_flight_edges(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Ingest the CSV files arriving in ``source_dir`` into an edge table.
 
-    Files are read whole as bytes (a fixed schema), so each file's first line is known
-    exactly, byte-order mark included.  Each batch adds its files' first lines to the
-    header table, writes its non-header lines' edges and bad lines under its batch id,
-    and the published edges are the stored ones minus any line that is a header of
-    any file seen so far.
+    Files are read as text lines that end at a newline, one carriage return before it left
+    out.  Each batch adds its files' first lines to the header table, writes its non-header
+    lines' edges and bad lines under its batch id, and the published edges are the stored
+    ones minus any line that is a header of any file seen so far.
     """
-    files = (
-        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .load(source_dir)
-    )
+    reader = spark.readStream.schema("value string").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    lines = _limited(reader, files_per_batch).text(source_dir).selectExpr(*SPLIT_LINES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines = lines_from_files(batch).persist()
-        try:
-            lines.where(F.col("line_no") == 1).select(F.col("value").alias("header")).distinct().write.mode(
-                "overwrite"
-            ).parquet(f"{out_dir}/headers/batch={batch_id}")
-            headers, _ = bounded_broadcast(session.read.parquet(f"{out_dir}/headers").select("header").distinct())
-            data = lines.join(headers, lines["value"] == headers["header"], "left_anti")
-            edges, bad = split_edges(data)
-            kept = edges.join(data.select("file_name", "line_no", "value"), ["file_name", "line_no"])
-            kept.write.mode("overwrite").parquet(f"{out_dir}/edges/batch={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        finally:
-            lines.unpersist()
-
-    _run(files, out_dir, handle)
+        numbered = checkpointed(number_lines(batch).withColumn("value", F.regexp_replace("value", r"\r\z", "")))
+        headers = numbered.where(F.col("line_no") == 1).select(F.col("value").alias("header")).distinct()
+        headers.write.mode("overwrite").parquet(f"{out_dir}/headers/batch={batch_id}")
+        known, _ = bounded_broadcast(session.read.parquet(f"{out_dir}/headers").select("header").distinct())
+        data = classify_lines(numbered.join(known, numbered["value"] == known["header"], "left_anti"))
+        good = data.where(F.col("n_fields") >= MIN_FIELDS).select("file_name", "line_no", "src", "dst", "value")
+        good.write.mode("overwrite").parquet(f"{out_dir}/edges/batch={batch_id}")
+        bad = data.where(F.col("n_fields") < MIN_FIELDS).select("file_name", "line_no", "value", "n_fields")
+        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+
+    _run(lines, out_dir, handle)
     return read_stream_edges(spark, out_dir)
 
 
@@ -92,63 +81,54 @@ def read_stream_edges(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- flight records --------------------------------------------------------------------
 
 
-def _flight_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(FLIGHTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def _limited(reader, files_per_batch: int | None):
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _flight_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    return _limited(spark.readStream.schema(FLIGHTS_SCHEMA), files_per_batch).parquet(source)
 
 
-def stream_route_counts(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def _current(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_latest_table(spark, f"{out_dir}/current", "flight_id", "loaded_at", FLIGHTS_SCHEMA)
+
+
+def stream_route_counts(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Distinct current flights per route while flight records arrive.
 
-    Each batch merges into the current-flights table, then recounts routes only in the
-    buckets it rewrote; the per-bucket counts are summed on read.
+    Each batch is merged into the current-flights table, at the cost of the batch alone;
+    routes are counted over the latest version of each flight when they are read.
     """
-    current_path = f"{out_dir}/current"
-    counts_path = f"{out_dir}/bucket_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        touched = upsert_latest(batch, current_path, "flight_id", "loaded_at")
-        if not touched:
-            return
-        current = session.read.parquet(current_path).where(F.col(BUCKET).isin(touched))
-        counts = flight_edges(current, BUCKET).groupBy(BUCKET, "src", "dst").agg(F.count(F.lit(1)).alias("flights"))
-        # Buckets whose flights all lost their route must be emptied too.
-        emptied = session.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        counts = counts.unionByName(
-            emptied.select(BUCKET, F.lit(None).cast("bigint").alias("src"), F.lit(None).cast("bigint").alias("dst"),
-                           F.lit(0).cast("long").alias("flights")),
-        )
-        (
-            counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET).parquet(counts_path)
-        )
+        upsert_latest(batch, f"{out_dir}/current", "flight_id", "loaded_at", str(batch_id))
 
     _run(_flight_stream(spark, source, files_per_batch), out_dir, handle)
     return read_route_counts(spark, out_dir)
 
 
 def read_route_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(origin_airport_id, dest_airport_id, flights)`` from the per-bucket counts."""
-    counts = spark.read.parquet(f"{out_dir}/bucket_counts").where(F.col("src").isNotNull())
-    return counts.groupBy(
+    """``(origin_airport_id, dest_airport_id, flights)`` over everything seen so far."""
+    return flight_edges(_current(spark, out_dir)).groupBy(
         F.col("src").alias("origin_airport_id"), F.col("dst").alias("dest_airport_id")
-    ).agg(F.sum("flights").cast("long").alias("flights"))
+    ).agg(F.count("*").alias("flights"))
 
 
-def stream_airport_ranks(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_airport_ranks(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Airport PageRank over all current flights, republished after every batch."""
-    current_path = f"{out_dir}/current"
     ranks_path = f"{out_dir}/ranks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not upsert_latest(batch, current_path, "flight_id", "loaded_at"):
-            return
-        edges = flight_edges(read_latest_table(batch.sparkSession, current_path))
-        ranks = pagerank(edges, ROUNDS).select(F.col("node").alias("airport_id"), "rank")
-        ranks.write.mode("overwrite").parquet(ranks_path)
+        upsert_latest(batch, f"{out_dir}/current", "flight_id", "loaded_at", str(batch_id))
+        ranks = pagerank(flight_edges(_current(batch.sparkSession, out_dir)), ROUNDS)
+        ranks.select(F.col("node").alias("airport_id"), "rank").write.mode("overwrite").parquet(ranks_path)
 
     _run(_flight_stream(spark, source, files_per_batch), out_dir, handle)
-    return spark.read.parquet(ranks_path)
+    return _read_or_empty(spark, ranks_path, "airport_id bigint, rank double")
+
+
+def _closes(lateness: str):
+    return F.col("fl_date").cast("timestamp") + F.expr(f"INTERVAL 1 DAY + INTERVAL {lateness}")
 
 
 def stream_daily_route_counts(
@@ -156,42 +136,37 @@ def stream_daily_route_counts(
     source: str,
     out_dir: str,
     lateness: str = "3 days",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Daily flights per route by flight date, each day closing ``lateness`` after it
     ends (measured on ``loaded_at``); rows loaded after their day closed are dropped.
 
+    A flight counts once, on the route of its latest version that was loaded in time.
     Because the cut-off of a row depends only on its own ``fl_date`` and ``loaded_at``,
     the counts do not depend on arrival order or batch sizes.  A day is reported
-    ``closed`` once the stream has seen a ``loaded_at`` past its cut-off.  Re-deliveries
-    count once (distinct ``flight_id``).
+    ``closed`` once the stream has seen a ``loaded_at`` past its cut-off.
     """
-    closes = F.col("fl_date").cast("timestamp") + F.expr(f"INTERVAL 1 DAY + INTERVAL {lateness}")
-    rows_path = f"{out_dir}/on_time"
-    marks_path = f"{out_dir}/high_marks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.where(F.col("loaded_at") <= closes).where(
-            F.col("origin_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull()
-        ).select("fl_date", "origin_airport_id", "dest_airport_id", "flight_id").distinct()
-        kept.write.mode("overwrite").parquet(f"{rows_path}/batch={batch_id}")
-        batch.agg(F.max("loaded_at").alias("high")).write.mode("overwrite").parquet(f"{marks_path}/batch={batch_id}")
+        kept = batch.where(F.col("loaded_at") <= _closes(lateness)).select("flight_id", "fl_date", "origin_airport_id", "dest_airport_id", "loaded_at")
+        upsert_latest(kept, f"{out_dir}/on_time", "flight_id", "loaded_at", str(batch_id))
+        batch.agg(F.max("loaded_at").alias("high")).write.mode("overwrite").parquet(f"{out_dir}/high_marks/batch={batch_id}")
 
     _run(_flight_stream(spark, source, files_per_batch), out_dir, handle)
     return read_daily_route_counts(spark, out_dir, lateness)
 
 
+_DAILY = "flight_id bigint, fl_date date, origin_airport_id bigint, dest_airport_id bigint, loaded_at timestamp"
+
+
 def read_daily_route_counts(spark: SparkSession, out_dir: str, lateness: str = "3 days") -> DataFrame:
-    rows = spark.read.parquet(f"{out_dir}/on_time")
-    high = spark.read.parquet(f"{out_dir}/high_marks").agg(F.max("high")).first()[0]
-    counts = rows.groupBy("fl_date", "origin_airport_id", "dest_airport_id").agg(
-        F.countDistinct("flight_id").alias("flights")
-    )
-    closes = F.col("fl_date").cast("timestamp") + F.expr(f"INTERVAL 1 DAY + INTERVAL {lateness}")
-    return counts.select(
-        "fl_date", "origin_airport_id", "dest_airport_id", "flights",
-        (F.lit(high) > closes).alias("closed"),
-    )
+    rows = read_latest_table(spark, f"{out_dir}/on_time", "flight_id", "loaded_at", _DAILY)
+    high = _read_or_empty(spark, f"{out_dir}/high_marks", "high timestamp").agg(F.max("high")).first()[0]
+    counts = rows.where("origin_airport_id IS NOT NULL AND dest_airport_id IS NOT NULL").groupBy(
+        "fl_date", "origin_airport_id", "dest_airport_id"
+    ).agg(F.count("*").alias("flights"))
+    closed = F.coalesce(F.lit(high).cast("timestamp") > _closes(lateness), F.lit(False))
+    return counts.select("fl_date", "origin_airport_id", "dest_airport_id", "flights", closed.alias("closed"))
 
 
 # -- registered queries: the flights table read as a stream -----------------------------

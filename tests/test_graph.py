@@ -96,11 +96,17 @@ def test_round_summaries_and_convergence(spark):
     assert [r[0] for r in rows] == [0, 1, 2, 3]
     assert rows[0][1:] == (4, 4.0, 1.0)
     assert rows[1][2] == pytest.approx(4.0)
-    ranks, rounds, converged = pr.pagerank_until_converged(edges, tolerance=1e-10, max_rounds=400)
-    assert converged and rounds < 400
+    ranks, rounds = pr.pagerank_until_converged(edges, tolerance=1e-10)
+    assert 5 < rounds < 400
     assert ranks_of(ranks)["A"] == pytest.approx(1.298245614035, rel=1e-9)
 
 
+def test_a_long_chain_ends_with_no_ranked_node(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(30)], "src long, dst long")
+    ranks, rounds = pr.pagerank_until_converged(chain)
+    assert ranks.count() == 0 and rounds >= 30
+
+
 def test_rank_needs_at_least_one_round(spark):
     edges = edges_from_adjacency(adjacency(spark, [("A", ["B"])]))
     with pytest.raises(ValueError):

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rankfit.plans.ingest import classify_lines, parse_flight_csv, split_edges
+from rankfit.plans.ingest import airport_ranks_from_csv_files, classify_lines, parse_flight_csv, split_edges
 from rankfit.sources.lines import drop_headers, read_numbered_lines
 
 HEADER = "c0,c1,c2,ORIGIN_AIRPORT_ID,DEST_AIRPORT_ID"
@@ -34,6 +34,41 @@ def test_read_keeps_bom_and_splits_every_line_ending(spark, scratch):
     ]
 
 
+def test_one_file_is_read_by_several_tasks(spark, scratch):
+    texts = ["\ufeffH,1", *(f"line {i}" * (i % 5) for i in range(500)), "", ""]
+    with open(os.path.join(scratch, "a b.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("".join(f"{t}\r\n" for t in texts))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 4
+        rows = read_numbered_lines(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [r.value for r in sorted(rows, key=lambda r: r.line_no)] == texts
+    assert sorted(r.line_no for r in rows) == list(range(1, len(texts) + 1))
+
+
+@pytest.mark.parametrize("line,fields", [("a,b,\r", 3), ("a,b,c,\r", 4), ("a,b,c,10,\r", 5), ("a,b,c,10,20,\r", 6), ("a,b,c,,", 3)])
+def test_a_field_with_a_carriage_return_is_not_empty(spark, line, fields):
+    edges, bad = split_edges(lines_frame(spark, [line]))
+    assert edges.count() == (fields >= 5)
+    assert [r.n_fields for r in bad.collect()] == [fields] * (fields < 5)
+
+
+def test_whole_csv_job(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for name, text in {"1.csv": f"{HEADER}\nx,x,x,1,2\nx,x,x,2,1\nbad\n\n", "2.csv": f"{HEADER}\r\nx,x,x,2,3\r\n{HEADER}\r\n"}.items():
+        with open(f"{scratch}/in/{name}", "w", newline="") as fh:
+            fh.write(text)
+    for _ in range(2):
+        ranks = airport_ranks_from_csv_files(spark, f"{scratch}/in", f"{scratch}/ranks", f"{scratch}/bad", rounds=1)
+        # 1 gets half of 2's rank, 2 all of 1's, 3 the other half of 2's.
+        assert {r.node: r.rank for r in ranks.collect()} == pytest.approx({"1": 0.575, "2": 1.0, "3": 0.575})
+        bad = spark.read.parquet(f"{scratch}/bad").collect()
+        assert sorted((os.path.basename(r.file_name), r.line_no, r.value) for r in bad) == [("1.csv", 4, "bad"), ("1.csv", 5, "")]
+
+
 def test_headers_are_dropped_wherever_they_occur(spark):
     one = lines_frame(spark, [HEADER, "x,x,x,10,20", HEADER, '"c0",c1'], "one.csv")
     two = lines_frame(spark, ['"c0",c1', "x,x,x,1,2", HEADER + " "], "two.csv")

@@ -7,6 +7,7 @@ import rankfit.operators.pagerank as pr
 from rankfit.functions import vectors as V
 from rankfit.operators import regression as R
 from rankfit.operators.graph import edges_from_adjacency
+from rankfit.sources.flights import current_flights, flight_edges
 
 
 def plan_text(df):
@@ -68,3 +69,11 @@ def test_vector_and_gradient_expressions_stay_in_the_jvm(spark):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
     pts = spark.createDataFrame([(1.0, [1.0, 1.0])], "label double, features array<double>")
     assert "Python" not in plan_text(R.gradient_sum(pts, [0.5, 0.5]))
+
+
+def test_current_flights_read_only_what_a_job_uses(spark, sf001):
+    edges = flight_edges(current_flights(spark.read.parquet(f"{sf001}/flights.parquet")))
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "Sort [" not in plan
+    schema = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in schema.split(",")} == {"flight_id", "origin_airport_id", "dest_airport_id", "loaded_at"}

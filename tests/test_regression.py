@@ -122,3 +122,19 @@ def test_linear_range_includes_the_stop(spark):
 
     rows = sorted((r.features[0], r.label) for r in linear_range(spark, 1, 19, 2).collect())
     assert rows[0] == (1.0, 3.0) and rows[-1] == (19.0, 21.0) and len(rows) == 10
+
+
+def test_least_squares_with_equal_columns_on_different_scales():
+    rng = np.random.default_rng(1)
+    big, small = rng.normal(size=200) * 1e6, rng.normal(size=200) * 1e-3
+    x = np.column_stack([big, big, small])
+    y = x @ np.array([2.0, 1.0, 5000.0])
+    w = R.least_squares(R.Moments(x.T @ x, x.T @ y, len(y)))
+    assert w == pytest.approx([1.5, 1.5, 5000.0], rel=1e-4)
+
+
+@pytest.mark.parametrize("bad", [(None, [1.0, 2.0]), (1.0, [1.0]), (1.0, None), (float("nan"), [1.0, 2.0]), (1.0, [1.0, None])])
+def test_trainers_reject_unusable_points(spark, bad):
+    points = spark.createDataFrame([(1.0, [1.0, 2.0]), bad], "label double, features array<double>")
+    with pytest.raises(ValueError, match="1 of 2 points"):
+        R.batch_gradient_descent(points, [0.0, 0.0], 1, 0.1)

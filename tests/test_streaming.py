@@ -46,9 +46,9 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     path = f"{scratch}/t"
     parts = df.randomSplit([1.0, 1.0, 1.0], seed=3)
     for part in reversed(parts):
-        upsert_latest(part, path, "flight_id", "loaded_at", buckets=4)
-    upsert_latest(parts[1], path, "flight_id", "loaded_at", buckets=4)
-    got = as_set(read_latest_table(spark, path), "flight_id", "origin_airport_id", "dest_airport_id", "loaded_at")
+        upsert_latest(part, path, "flight_id", "loaded_at")
+    upsert_latest(parts[1], path, "flight_id", "loaded_at")
+    got = as_set(read_latest_table(spark, path, "flight_id", "loaded_at", df.schema), "flight_id", "origin_airport_id", "dest_airport_id", "loaded_at")
     assert got == want
 
 
@@ -91,9 +91,30 @@ def test_daily_counts_drop_rows_loaded_after_the_day_closed(spark, scratch):
     got = as_set(stream_daily_route_counts(spark, f"{incoming}/*", f"{scratch}/out", lateness="3 days"),
                  "fl_date", "origin_airport_id", "dest_airport_id", "flights", "closed")
     day = datetime.date(2031, 1, 1)
-    # Flight 2 counts on both routes it was delivered with in time; flight 5 was
-    # loaded long after its day closed and is dropped.
-    assert got == [(day, 10, 20, 2, True), (day, 10, 30, 1, True), (day, 20, 10, 1, True), (day, 30, 10, 1, True)]
+    # Flight 2 counts on its corrected route only; the correction of flight 3 and all of
+    # flight 5 were loaded after their day closed.
+    assert got == [(day, 10, 20, 2, True), (day, 20, 10, 1, True), (day, 30, 10, 1, True)]
+
+
+def test_interrupted_merge_is_repeated_without_loss(spark, scratch):
+    df, path = deliveries(spark), f"{scratch}/t"
+    early, late = df.where("loaded_at < '2031-01-04'"), df.where("loaded_at >= '2031-01-04'")
+    upsert_latest(early, path, "flight_id", "loaded_at", "0")
+    before = sorted(os.listdir(f"{path}/batch=0"))
+    # What a stopped write leaves: files that were never committed.
+    os.makedirs(f"{path}/batch=1/_temporary/0")
+    read = lambda: as_set(read_latest_table(spark, path, "flight_id", "loaded_at", df.schema), "flight_id", "loaded_at")
+    assert read() == as_set(current_flights(early), "flight_id", "loaded_at")
+    for _ in range(2):
+        upsert_latest(late, path, "flight_id", "loaded_at", "1")
+        assert read() == as_set(current_flights(df), "flight_id", "loaded_at")
+    assert sorted(os.listdir(f"{path}/batch=0")) == before
+
+
+def test_streams_without_rows(spark, scratch):
+    spark.createDataFrame([], FLIGHTS_SCHEMA).write.parquet(f"{scratch}/in/none")
+    for k, job in enumerate((stream_route_counts, stream_airport_ranks, stream_daily_route_counts)):
+        assert job(spark, f"{scratch}/in/*", f"{scratch}/out{k}").count() == 0
 
 
 def test_edge_stream_restart_neither_loses_nor_repeats(spark, scratch):

@@ -1,6 +1,7 @@
 """Training jobs on the shared tables, checked against brute force in NumPy."""
 
 import math
+import os
 
 import duckdb
 import numpy as np
@@ -103,11 +104,11 @@ def test_delay_model_is_near_optimal(spark, sf01):
 def test_resumable_fit_restarts_to_the_same_model(spark, sf001, scratch):
     points = training._fleet(spark, sf001)
     with pytest.raises(training.StoppedEarly):
-        training.resumable_fit(points, f"{scratch}/s", f"{scratch}/m", [0.0] * 4, 120, 0.1, save_every=50, stop_after=50)
-    resumed = training.resumable_fit(points, f"{scratch}/s", f"{scratch}/m", [0.0] * 4, 120, 0.1, save_every=50)
+        training.resumable_fit(points, f"{scratch}/s", f"{scratch}/m", [0.0] * 4, 120, 0.1, stop_after=73)
+    assert max(int(n.split(".")[0]) for n in os.listdir(f"{scratch}/s") if n.endswith(".json") and n[0] != ".") == 73
+    resumed = training.resumable_fit(points, f"{scratch}/s", f"{scratch}/m", [0.0] * 4, 120, 0.1)
     x, y = fleet(sf001)
     want = brute_descent(x, y, 120, 0.1)
     got = [r.weight for r in sorted(resumed.collect(), key=lambda r: r.idx)]
     assert got == pytest.approx(list(want), rel=1e-9)
-    saved = spark.read.parquet(f"{scratch}/s").select("epoch").distinct().count()
-    assert saved == 120
+    assert {f"{k}.json" for k in range(1, 121)} <= set(os.listdir(f"{scratch}/s"))
