@@ -19,17 +19,20 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankfit.llm.text_features import of_each_text
+
 MAX_BITS = 15
 # Characters of benchmark text that are sent to the documents at once.
 BLOCK_CHARS = 20_000_000
 
 _WORD = re.compile(r"[^\W_]+")
 _MATCH = "item_id long, first_word long, n_words long, similarity double"
+_NAMES = ("item_id", "first_word", "n_words", "similarity")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,22 +155,10 @@ def _index_blocks(benchmark: DataFrame, block_chars: int, **options) -> Iterator
 
 def passages(text: Column | str, index: BenchmarkIndex) -> Column:
     """An array of the benchmark passages in each text; empty for NULL and clean texts."""
-    shared = text if isinstance(text, Column) else F.col(text)
-    sent = shared_value(index)
-
-    @F.pandas_udf(f"array<struct<{', '.join(x.replace(' ', ':') for x in _MATCH.split(', '))}>>")
-    def found(texts: pd.Series) -> pd.Series:
-        names = ("item_id", "first_word", "n_words", "similarity")
-        return pd.Series([[dict(zip(names, m)) for m in sent.value.find(t)] for t in texts])
-
-    return found(shared)
-
-
-def shared_value(value):
-    """The value as a broadcast variable of the active session."""
-    from pyspark.sql import SparkSession
-
-    return SparkSession.getActiveSession().sparkContext.broadcast(value)
+    sent = SparkSession.active().sparkContext.broadcast(index)
+    spark_type = f"array<struct<{', '.join(x.replace(' ', ':') for x in _MATCH.split(', '))}>>"
+    arrow_type = pa.list_(pa.struct(list(zip(_NAMES, (pa.int64(), pa.int64(), pa.int64(), pa.float64())))))
+    return of_each_text(lambda t: [dict(zip(_NAMES, m)) for m in sent.value.find(t)], spark_type, arrow_type)(text)
 
 
 def find_passages(

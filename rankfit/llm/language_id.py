@@ -12,11 +12,11 @@ from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankfit.llm.text_features import LETTERS, matrix, sampled, shares_column, trigram_scale, trigram_shares
+from rankfit.llm.text_features import LETTERS, matrix, of_each_text, sampled, shares_column, trigram_scale, trigram_shares
 
 PER_LANGUAGE = 400
 UNKNOWN = "und"
@@ -110,13 +110,9 @@ def fit_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE) ->
 
 def language(text: Column | str, model: LanguageModel) -> Column:
     """A struct ``(lang, score)`` for each text; ``und`` and 0 for NULL and texts without a letter."""
-    shared = model
-
-    @F.pandas_udf("lang string, score double")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.predict(t) for t in texts], columns=["lang", "score"])
-
-    return predicted(text)
+    names = ("lang", "score")
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
+    return of_each_text(lambda t: dict(zip(names, model.predict(t))), "struct<lang:string,score:double>", kind)(text)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = PER_LANGUAGE) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankfit.llm.text_features import BUCKETS, matrix, sampled, shares_column, trigram_scale, trigram_shares
+from rankfit.llm.text_features import BUCKETS, matrix, of_each_text, sampled, shares_column, trigram_scale, trigram_shares
 
 PER_GRADE = 1500
 
@@ -74,16 +74,13 @@ def fit_quality_model(rated: DataFrame, per_grade: int = PER_GRADE) -> QualityMo
 def quality(text: Column | str, model: QualityModel, wanted: float) -> Column:
     """A struct ``(expected_grade, p_wanted)``: the mean grade, and the chance of ``wanted`` or better."""
 
-    @F.pandas_udf("expected_grade double, p_wanted double")
-    def graded(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            above = model.above(text)
-            tail = np.concatenate(([1.0], above, [0.0]))[np.searchsorted(model.grades, wanted)]
-            rows.append((float(model.grades[0] + above @ np.diff(model.grades)), float(tail)))
-        return pd.DataFrame(rows, columns=["expected_grade", "p_wanted"])
+    def graded(value: str | None) -> dict[str, float]:
+        above = model.above(value)
+        tail = np.concatenate(([1.0], above, [0.0]))[np.searchsorted(model.grades, wanted)]
+        return {"expected_grade": float(model.grades[0] + above @ np.diff(model.grades)), "p_wanted": float(tail)}
 
-    return graded(text)
+    kind = pa.struct([("expected_grade", pa.float64()), ("p_wanted", pa.float64())])
+    return of_each_text(graded, "struct<expected_grade:double,p_wanted:double>", kind)(text)
 
 
 def grade_documents(

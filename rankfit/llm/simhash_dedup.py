@@ -20,11 +20,12 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankfit.llm.text_features import of_each_text
 from rankfit.operators.components import connected_components
 from rankfit.session import checkpointed
 
@@ -59,12 +60,7 @@ def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """The SimHash fingerprint of a text column as a long."""
-
-    @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_fingerprint(t, shingle_words) for t in texts], dtype="int64")
-
-    return fingerprint(text)
+    return of_each_text(lambda t: text_fingerprint(t, shingle_words), "long", pa.int64())(text)
 
 
 def _signed(mask: int) -> int:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,20 @@ _BLOCK = 1 << 21
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
+def of_each_text(function: Callable[[str | None], object], kind: str, arrow: pa.DataType) -> Callable[[Column | str], Column]:
+    """A column function that applies ``function`` to one text after another.
+
+    Only one text at a time is a Python string, so a batch of long texts takes little memory.
+    ``kind`` and ``arrow`` name the type of the results for Spark and for Arrow.
+    """
+
+    @F.arrow_udf(kind)
+    def applied(texts: pa.Array) -> pa.Array:
+        return pa.array([function(text.as_py()) for text in texts], arrow)
+
+    return applied
+
+
 def trigram_shares(text: str, keep: bytes | None = None) -> np.ndarray:
     """The share of each hashed byte trigram in a text, summing to 1 (zeros for an empty one).
 
@@ -46,15 +60,11 @@ def sampled(rows: DataFrame, label: str, per_label: int) -> DataFrame:
 def shares_column(text: Column | str, lower: bool, keep: bytes | None = None) -> Column:
     """The trigram shares of a text column as packed 32-bit floats."""
 
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: trigram_shares(_cased(t, lower), keep).astype(np.float32).tobytes())
-
-    return packed(F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit("")))
-
+    def packed(value: str | None) -> bytes:
+        value = value or ""
+        return trigram_shares(value.lower() if lower else value, keep).astype(np.float32).tobytes()
 
-def _cased(text: str, lower: bool) -> str:
-    return text.lower() if lower else text
+    return of_each_text(packed, "binary", pa.binary())(text)
 
 
 def matrix(packed: Iterable[bytes]) -> np.ndarray:

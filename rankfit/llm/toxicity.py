@@ -23,11 +23,11 @@ from dataclasses import dataclass, field
 from math import prod
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankfit.llm.text_features import sampled
+from rankfit.llm.text_features import of_each_text, sampled
 from rankfit.session import checkpointed
 
 PER_LABEL = 2500
@@ -194,22 +194,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL)
     telling = _telling_terms(sample, float(toxic), float(clean)).orderBy("doc_id").collect()
     rows = [(r["toxic"], [tuple(t) for t in sorted(r["terms"])]) for r in telling]
     grammar = ToxicityGrammar(choose_terms(rows))
-    weighed = sample.select("toxic", _text_udf(grammar.weight)("text").alias("weight")).toPandas()
+    weighed = sample.select("toxic", of_each_text(grammar.weight, "double", pa.float64())("text").alias("weight")).toPandas()
     grammar.cut = _best_cut(weighed["weight"].to_numpy(float), weighed["toxic"].to_numpy() == 1)
     return grammar
 
 
-def _text_udf(function):
-    @F.pandas_udf("double")
-    def of_text(texts: pd.Series) -> pd.Series:
-        return pd.Series([function(t) for t in texts], dtype="float64")
-
-    return of_text
-
-
 def toxicity(text: Column | str, grammar: ToxicityGrammar) -> Column:
     """Toxicity of a text column from 0 to 1; NULL and empty texts have 0."""
-    return _text_udf(grammar.score)(text)
+    return of_each_text(grammar.score, "double", pa.float64())(text)
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> DataFrame:
