@@ -62,14 +62,18 @@ def build_adjacency(edges: DataFrame, graph_cols: Sequence[str] = ()) -> DataFra
     )
 
 
-def weighted_edges(edges: DataFrame, graph_cols: Sequence[str] = ()) -> DataFrame:
+def weighted_edges(edges: DataFrame, graph_cols: Sequence[str] = (), size_col: str | None = None) -> DataFrame:
     """``(graph_cols.., src, dst, weight)`` with ``weight = mult / out_degree(src)``.
 
     Sending ``rank(src) * weight`` along a distinct edge equals sending
-    ``rank(src) / out_degree(src)`` along each of its ``mult`` copies.
+    ``rank(src) / out_degree(src)`` along each of its ``mult`` copies.  With ``size_col``,
+    an edge row counts as much as that column says instead of once.
     """
     keys = [*graph_cols, "src"]
-    pairs = edge_multiplicity(edges, graph_cols)
+    if size_col is None:
+        pairs = edge_multiplicity(edges, graph_cols)
+    else:
+        pairs = edges.groupBy(*keys, "dst").agg(F.sum(size_col).alias("mult"))
     degree = pairs.groupBy(*keys).agg(F.sum("mult").alias("deg"))
     return pairs.join(degree, keys).select(
         *graph_cols, "src", "dst", (F.col("mult") / F.col("deg")).alias("weight")

@@ -115,6 +115,7 @@ class PageRankPlan:
         strategy: str = "auto",
         broadcast_max_nodes: int = DEFAULT_BROADCAST_MAX_ROWS,
         num_partitions: int | None = None,
+        size_col: str | None = None,
     ):
         if strategy not in ("auto", "broadcast", "partitioned"):
             raise ValueError(f"unknown strategy {strategy!r}")
@@ -126,7 +127,7 @@ class PageRankPlan:
         self.spark = edges.sparkSession
         self._cached: list[DataFrame] = []
         weighted = self._keep(
-            weighted_edges(edges.select(*self.graph_cols, "src", "dst"), self.graph_cols)
+            weighted_edges(edges, self.graph_cols, size_col)
         )
         self.edge_rows = weighted.count()
         # About ROWS_PER_PARTITION weighted edges per task, in two partitions at least: with
@@ -281,16 +282,19 @@ def pagerank(
     broadcast_max_nodes: int = DEFAULT_BROADCAST_MAX_ROWS,
     num_partitions: int | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """``(graph_cols.., node, rank)`` after ``iterations`` rounds over the edge table
     ``(graph_cols.., src, dst)``.
 
     Each distinct value of ``graph_cols`` is an independent graph; all of them advance
-    together in one loop.  The result is materialised in the checkpoint folder.
+    together in one loop.  A node shares its rank evenly among its edges, or in proportion
+    to their ``size_col`` where one is given.  The result is materialised in the checkpoint
+    folder.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    plan = PageRankPlan(edges, graph_cols, damping, strategy, broadcast_max_nodes, num_partitions)
+    plan = PageRankPlan(edges, graph_cols, damping, strategy, broadcast_max_nodes, num_partitions, size_col)
     try:
         with plan.settings():
             ranks = plan.seed()

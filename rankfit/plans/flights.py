@@ -15,7 +15,7 @@ from rankfit.operators.pagerank import ROUNDS, pagerank
 from rankfit.operators.upsert import read_latest_table, upsert_latest
 from rankfit.plans.links import top_k
 from rankfit.plans.reference_sql import pagerank_sql
-from rankfit.session import table, work_path
+from rankfit.session import checkpointed, table, work_path
 from rankfit.sources.flights import current_flights, flight_edges
 
 
@@ -168,6 +168,44 @@ def region_rank_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def route_rank_weighted_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-haul hubs: 50-round airport PageRank in which each route weighs its mean distance,
+    however many flights it has.  Flights without a positive, finite distance are left out."""
+    current = _current(spark, tables_dir)
+    flown = current.where((F.col("distance") > 0) & (F.col("distance") < float("inf")))
+    routes = flight_edges(flown, "distance").groupBy("src", "dst").agg(F.avg("distance").alias("distance"))
+    return pagerank(routes, ROUNDS, size_col="distance").select(F.col("node").alias("airport_id"), "rank")
+
+
+def traffic_trend(edges: DataFrame) -> DataFrame:
+    """``(src, dst, flights, slope, forecast)`` from edges dated by ``fl_date``.
+
+    A straight line is fitted to each route's flights per month, from the first to the last
+    month of all routes; ``forecast`` is its value in the month after.  The sums that the line
+    needs are those of the flights' month numbers, so months without a flight need no rows.
+    """
+    month = F.year("fl_date") * 12 + F.month("fl_date")
+    routes = checkpointed(
+        edges.withColumn("month", month).groupBy("src", "dst").agg(
+            F.count(F.lit(1)).alias("flights"), F.sum("month").alias("months"), F.min("month").alias("first"), F.max("month").alias("last")
+        )
+    )
+    first, last = routes.agg(F.min("first"), F.max("last")).first()
+    n = last - first + 1 if first is not None else 1
+    # Twice the sum over all flights of their month's distance from the middle month.
+    lean = 2 * (F.col("months") - F.col("flights") * (first or 0)) - F.col("flights") * (n - 1)
+    slope = 6 * lean / (n * (n * n - 1)) if n > 1 else F.lit(0.0)
+    return routes.select(
+        "src", "dst", "flights", F.round(slope, 6).alias("slope"), F.round(F.col("flights") / n + slope * ((n + 1) / 2), 6).alias("forecast")
+    )
+
+
+def route_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's flights on every route by the trend of its monthly flights."""
+    trend = traffic_trend(flight_edges(_current(spark, tables_dir), "fl_date"))
+    return trend.withColumnsRenamed({"src": "origin_airport_id", "dst": "dest_airport_id"})
+
+
 # -- reference SQL (DuckDB, tables as views) --------------------------------------------
 
 CURRENT_FLIGHTS_SQL = (
@@ -233,3 +271,28 @@ REGION_RANK_MASS_SQL = pagerank_sql(
     tail="SELECT a.region, count(*) AS airports, sum(r.rank) AS rank_mass, max(r.rank) / sum(r.rank) AS top_share "
     "FROM ranks r LEFT JOIN airports a ON a.airport_id = r.node GROUP BY a.region",
 )
+ROUTE_RANK_WEIGHTED_BY_DISTANCE_SQL = f"""
+WITH RECURSIVE d AS (
+  SELECT origin_airport_id AS src, dest_airport_id AS dst, avg(distance) AS d FROM ({CURRENT_FLIGHTS_SQL})
+  WHERE origin_airport_id IS NOT NULL AND dest_airport_id IS NOT NULL AND distance > 0 AND isfinite(distance) GROUP BY 1, 2),
+w AS (SELECT src, dst, d / sum(d) OVER (PARTITION BY src) AS weight FROM d),
+walk(round, node, rank) AS (
+  SELECT DISTINCT 0, src, 1.0::DOUBLE FROM d
+  UNION ALL
+  SELECT r.round + 1, w.dst, 0.15::DOUBLE + 0.85::DOUBLE * sum(r.rank * w.weight)
+  FROM walk r JOIN w ON w.src = r.node WHERE r.round < {ROUNDS} GROUP BY r.round, w.dst)
+SELECT node AS airport_id, rank FROM walk WHERE round = {ROUNDS}"""
+ROUTE_TRAFFIC_FORECAST_SQL = f"""
+WITH f AS (
+  SELECT origin_airport_id, dest_airport_id, year(fl_date) * 12 + month(fl_date) AS m FROM ({CURRENT_FLIGHTS_SQL})
+  WHERE origin_airport_id IS NOT NULL AND dest_airport_id IS NOT NULL),
+months AS (SELECT unnest(range(min(m), max(m) + 1)) AS m, min(m) AS first, max(m) AS last FROM f),
+counts AS (
+  SELECT r.origin_airport_id, r.dest_airport_id, t.m - t.first + 1 AS t, t.last - t.first + 1 AS n, count(f.m) AS y
+  FROM (SELECT DISTINCT origin_airport_id, dest_airport_id FROM f) r CROSS JOIN months t
+  LEFT JOIN f ON f.m = t.m AND f.origin_airport_id = r.origin_airport_id AND f.dest_airport_id = r.dest_airport_id
+  GROUP BY ALL),
+lines AS (
+  SELECT origin_airport_id, dest_airport_id, sum(y)::BIGINT AS flights, avg(y) AS mean, any_value(n) AS n,
+    CASE WHEN any_value(n) = 1 THEN 0 ELSE regr_slope(y, t) END AS slope FROM counts GROUP BY ALL)
+SELECT origin_airport_id, dest_airport_id, flights, round(slope, 6) AS slope, round(mean + slope * (n + 1) / 2, 6) AS forecast FROM lines"""

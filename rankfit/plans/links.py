@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankfit.operators import graph
 from rankfit.operators.components import connected_components
 from rankfit.operators.pagerank import (
+    DAMPING,
     ROUNDS,
     pagerank as run_pagerank,
     pagerank_until_converged as run_until_converged,
@@ -161,6 +162,26 @@ def pagerank_until_converged(spark: SparkSession, tables_dir: str, tolerance: fl
     return ranks.select("node", "rank", F.lit(rounds).alias("rounds"))
 
 
+def page_rank_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each page's rank after 50 rounds comes from: the number of pages that sent to it in
+    the last round, the one that sent the most, and its share of the whole."""
+    edges = _edges(spark, tables_dir)
+    before = run_pagerank(edges, ROUNDS - 1).withColumnRenamed("node", "src")
+    sent = graph.weighted_edges(edges).join(before, "src").select(
+        "src", F.col("dst").alias("node"), (F.col("rank") * F.col("weight")).alias("sent")
+    )
+    received = sent.groupBy("node").agg(
+        F.sum("sent").alias("received"), F.count(F.lit(1)).alias("sources"), F.max(F.struct("sent", "src")).alias("top")
+    )
+    return received.select(
+        "node",
+        (F.lit(0.15) + F.lit(DAMPING) * F.col("received")).alias("rank"),
+        "sources",
+        F.col("top.src").alias("top_source"),
+        (F.col("top.sent") / F.col("received")).alias("top_share"),
+    )
+
+
 def link_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The separate islands of the link graph: each page with the smallest page id of its
     island and the island's number of pages."""
@@ -217,3 +238,8 @@ PAGERANK_ROUND_SUMMARY_SQL = pagerank_sql(
     tail="SELECT r.range::INT AS round, count(w.node) AS nodes, coalesce(sum(w.rank), 0.0) AS rank_sum, "
     "max(w.rank) AS max_rank FROM range(51) r LEFT JOIN walk w ON w.round = r.range GROUP BY r.range",
 )
+# How much every page sent to every other one in the last round.
+LAST_ROUND_SQL = pagerank_sql(
+    LINK_EDGES_SQL, ROUNDS,
+    tail=f"SELECT w.dst AS node, w.src, r.rank * w.weight AS sent FROM walk r JOIN w ON w.src = r.node WHERE r.round = {ROUNDS - 1}",
+)

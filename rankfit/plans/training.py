@@ -302,14 +302,15 @@ def revenue_gradient_descent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _idx_frame(spark, trace[-1])
 
 
-def delay_points(current: DataFrame, with_label: bool = True) -> DataFrame:
+def delay_points(current: DataFrame, *keep: str, with_label: bool = True) -> DataFrame:
     """Current, non-cancelled flights as points ``y = arr_delay``,
-    ``x = [dep_delay / 60, distance / 1000, 1]``."""
+    ``x = [dep_delay / 60, distance / 1000, 1]``, with the columns ``keep``."""
     cur = current.where(~F.col("cancelled") & F.col("dep_delay").isNotNull() & F.col("distance").isNotNull())
     if with_label:
         cur = cur.where(F.col("arr_delay").isNotNull())
     return cur.select(
         "flight_id",
+        *keep,
         F.col("arr_delay").alias("label"),
         F.array(F.col("dep_delay") / 60, F.col("distance") / 1000, F.lit(1.0)).alias("features"),
     )
@@ -343,6 +344,45 @@ def flight_delay_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def backtest(points: DataFrame) -> DataFrame:
+    """``(month, flights, mse, baseline_mse)``: how well a least-squares model of all earlier
+    months predicts each month, and how well their mean label does.
+
+    ``points`` has ``month`` beside ``label`` and ``features``, the last feature being 1.  One
+    pass gathers the moments of every month; adding them up gives the models, and a second
+    pass takes the errors.  The first month has no row.
+    """
+    width, earlier, models = 3, None, []
+    for (month,), own in sorted(R.moments(points, width, ["month"]).items()):
+        if earlier is None:
+            earlier = own
+            continue
+        models.append((month, R.least_squares(earlier).tolist(), float(earlier.xty[-1] / earlier.m)))
+        earlier = R.Moments(earlier.gram + own.gram, earlier.xty + own.xty, earlier.m + own.m)
+    known = points.sparkSession.createDataFrame(models, "month date, w array<double>, mean double")
+    predicted = sum(F.col("w")[j] * F.col("features")[j] for j in range(width))
+    # One model a month: as small as the calendar.
+    return points.join(F.broadcast(known), "month").groupBy("month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg((predicted - F.col("label")) ** 2).alias("mse"),
+        F.avg((F.col("mean") - F.col("label")) ** 2).alias("baseline_mse"),
+    )
+
+
+def flight_delay_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the arrival-delay model on each month, learned from the months before it."""
+    current = current_flights(table(spark, tables_dir, "flights")).withColumn("month", F.trunc("fl_date", "month"))
+    return backtest(checkpointed(delay_points(current, "month").where(~R.unusable(3))))
+
+
+def training_points_dedup_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fleet model (step 0.1, 100 epochs) with each point counted once, next to the one that
+    every delivered row counts in."""
+    with persisted(_fleet(spark, tables_dir)) as points:
+        once, every = (fit(p, [0.0] * 4, 100, 0.1)[-1].tolist() for p in (points.dropDuplicates(["point_id"]), points))
+    return spark.createDataFrame(list(zip(range(4), once, every)), "idx int, weight double, weight_all_rows double")
+
+
 # -- reference SQL (DuckDB, tables as views) --------------------------------------------
 
 
@@ -417,3 +457,8 @@ REVENUE_GRADIENT_DESCENT_SQL = descent_sql(
     "AND isfinite(l_extendedprice) AND isfinite(l_discount)",
     3, 100, 0.5,
 )
+_FLEET_ONCE_SQL = _points_sql("fleet", 3).replace("SELECT label", "SELECT DISTINCT ON (point_id) label", 1)
+TRAINING_POINTS_DEDUP_FIT_SQL = (
+    f"SELECT o.idx::INT AS idx, o.weight, a.weight AS weight_all_rows FROM ({descent_sql(_FLEET_ONCE_SQL, 4, 100, 0.1)}) o "
+    f"JOIN ({GRADIENT_DESCENT_FIT_SQL}) a USING (idx)"
+)

@@ -18,6 +18,7 @@ CASES = [
     (flights, "route_multiplicity"), (flights, "top_ranked_airports"), (flights, "carrier_airport_ranks"),
     (flights, "monthly_airport_ranks"), (flights, "airport_rank_change"), (flights, "airport_departures"),
     (flights, "pagerank_broadcast"), (flights, "region_rank_mass"),
+    (flights, "route_rank_weighted_by_distance"), (flights, "route_traffic_forecast"),
     (links, "top_ranked_pages"), (links, "pagerank_round_summary"), (links, "unranked_nodes"),
     (links, "dead_end_nodes"), (links, "graph_shape_summary"), (links, "edges_from_adjacency"),
     (links, "build_adjacency"), (links, "out_degree"), (links, "initial_ranks"), (links, "rank_contributions"),
@@ -30,6 +31,7 @@ CASES = [
     (training, "gradient_sum"), (training, "gradient_step"), (training, "validate_training_points"),
     (training, "gradient_descent_fit"), (training, "gradient_descent_trace"), (training, "training_loss_trace"),
     (training, "per_dataset_gradient_descent"), (training, "revenue_gradient_descent"),
+    (training, "training_points_dedup_fit"),
 ]
 
 

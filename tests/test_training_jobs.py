@@ -5,6 +5,7 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from rankfit.plans import training
@@ -112,3 +113,22 @@ def test_resumable_fit_restarts_to_the_same_model(spark, sf001, scratch):
     got = [r.weight for r in sorted(resumed.collect(), key=lambda r: r.idx)]
     assert got == pytest.approx(list(want), rel=1e-9)
     assert {f"{k}.json" for k in range(1, 121)} <= set(os.listdir(f"{scratch}/s"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_delay_backtest_equals_numpy(spark, data_root, scale):
+    rows = pd.read_parquet(f"{data_root}/{scale}/flights.parquet").sort_values("loaded_at").drop_duplicates("flight_id", keep="last")
+    rows = rows[~rows.cancelled.astype(bool)]
+    rows = rows[np.isfinite(rows[["dep_delay", "arr_delay", "distance"]].astype(float)).all(axis=1)]
+    months = pd.to_datetime(rows.fl_date).dt.to_period("M")
+    x = np.column_stack([rows.dep_delay / 60, rows.distance / 1000, np.ones(len(rows))])
+    y = rows.arr_delay.to_numpy(float)
+    want = {}
+    for month in sorted(months.unique())[1:]:
+        past, now = (months < month).to_numpy(), (months == month).to_numpy()
+        w = np.linalg.lstsq(x[past], y[past], rcond=None)[0]
+        want[month.start_time.date()] = (now.sum(), np.mean((x[now] @ w - y[now]) ** 2), np.mean((y[past].mean() - y[now]) ** 2))
+    got = {r.month: (r.flights, r.mse, r.baseline_mse) for r in training.flight_delay_backtest(spark, f"{data_root}/{scale}").collect()}
+    assert got.keys() == want.keys()
+    for month, values in want.items():
+        assert got[month] == pytest.approx(values, rel=1e-6)
