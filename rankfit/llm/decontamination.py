@@ -2,10 +2,10 @@
 
 A document and an item are read as words, lower-cased, without punctuation.  Wherever they
 share a run of ``shingle_words`` words, the document's window that lines up with the item is
-a suspect; windows that share no such run cannot be similar.  A suspect's 64-bit SimHash over
-its shingles is looked up among those of all items.  The fingerprints are cut into blocks of
-8 bits, and every item that differs in at most one bit of some block is a candidate; this
-finds all items within 15 bits.  For each candidate the exact similarity decides: shingles
+a suspect, unless too few of its runs occur in any item for it to be similar to one.  A
+suspect's 64-bit SimHash over its shingles is looked up among those of all items.  The
+fingerprints are cut into blocks of 8 bits, and every item that differs in at most two bits
+of some block is a candidate; this finds all items within 23 bits.  For each candidate the exact similarity decides: shingles
 in common, counted as often as they occur, over all shingles of both.
 
 The items travel to the documents in blocks of bounded size, so a benchmark may be of any
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rankfit.llm.text_features import of_each_text
 
-MAX_BITS = 15
+MAX_BITS = 23
 # Characters of benchmark text that are sent to the documents at once.
 BLOCK_CHARS = 20_000_000
 
@@ -94,35 +94,38 @@ class _Items:
         self.codes = np.array(sorted(self.starts), np.uint64)
         prints = np.vstack([_fingerprints(w, [(0, len(w) - span + 1)], span) for _, w in items])
         self.prints = prints
-        near = np.array([[(a ^ b).bit_count() <= 1 for b in range(256)] for a in range(256)])
+        near = np.array([[(a ^ b).bit_count() <= 2 for b in range(256)] for a in range(256)])
         # For each of the 8 blocks and each value of it, the items within one bit.
         self.blocks = [near[:, prints[:, k]] for k in range(8)] if len(items) <= 20_000 else None
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self.vocabulary.get, words, [0] * len(words)), np.int64, len(words))
 
-    def _suspects(self, words: list[str]) -> list[tuple[int, int]]:
+    def _suspects(self, words: list[str], similarity: float) -> list[tuple[int, int]]:
         if len(words) < self.span:
             return []
         codes = _shingle_codes(self._numbers(words), self.span)
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        known = self.codes[at] == codes
+        before = np.concatenate(([0], np.cumsum(known))).tolist()
         found = set()
-        for place in np.flatnonzero(self.codes[at] == codes).tolist():
+        for place in np.flatnonzero(known).tolist():
             for offset, size in self.starts[int(codes[place])]:
                 first = min(max(0, place - offset), max(0, len(codes) - size))
                 found.add((first, min(first + size, len(codes))))
-        return sorted(found)
+        # A similar window shares at least this part of its shingles with an item.
+        return sorted((a, b) for a, b in found if before[b] - before[a] >= similarity * (b - a))
 
     def _candidates(self, fingerprint: np.ndarray) -> np.ndarray:
         if self.blocks is None:
-            close = (np.bitwise_count(self.prints ^ fingerprint) <= 1).any(axis=1)
+            close = (np.bitwise_count(self.prints ^ fingerprint) <= 2).any(axis=1)
         else:
             close = np.logical_or.reduce([self.blocks[k][fingerprint[k]] for k in range(8)])
         near = np.flatnonzero(close)
         return near[np.bitwise_count(self.prints[near] ^ fingerprint).sum(axis=1) <= MAX_BITS]
 
     def find(self, words: list[str], similarity: float) -> Iterator[tuple[int, int, int, float]]:
-        windows = self._suspects(words)
+        windows = self._suspects(words, similarity)
         best: dict[int, list[tuple[float, int, int]]] = defaultdict(list)
         for at in range(0, len(windows), 1000):
             some = windows[at : at + 1000]

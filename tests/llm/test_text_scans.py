@@ -102,3 +102,12 @@ def test_branches_that_a_site_repeats_are_removed(spark):
     assert texts[3] == "Story 3\nIts end 21" and texts[52] == ""
     assert texts[50].startswith("Call us now\nStory 1") and texts[51].startswith("Call us now") and texts[105].endswith("Story 3\nIts end 21")
     assert html_extraction.extract_main_text(pages.where(F.lit(False))).count() == 0
+
+
+def test_one_changed_word_hides_no_item():
+    rng = random.Random(9)
+    items = [(i, [f"w{rng.randrange(3000)}" for _ in range(50)]) for i in range(300)]
+    index = decontamination.BenchmarkIndex([(i, " ".join(w)) for i, w in items])
+    for i, words in items:
+        words[rng.randrange(50)] = "changed"
+        assert i in {m[0] for m in index.find(" ".join(words))}
