@@ -5,8 +5,9 @@ share a run of ``shingle_words`` words, the document's window that lines up with
 a suspect, unless too few of its runs occur in any item for it to be similar to one.  A
 suspect's 64-bit SimHash over its shingles is looked up among those of all items.  The
 fingerprints are cut into blocks of 8 bits, and every item that differs in at most two bits
-of some block is a candidate; this finds all items within 23 bits.  For each candidate the exact similarity decides: shingles
-in common, counted as often as they occur, over all shingles of both.
+of some block is a candidate; this finds all items within 23 bits.  For each candidate the
+exact similarity decides: shingles in common, counted as often as they occur, over all
+shingles of both.
 
 The items travel to the documents in blocks of bounded size, so a benchmark may be of any
 length and the documents are never shuffled.
@@ -95,7 +96,7 @@ class _Items:
         prints = np.vstack([_fingerprints(w, [(0, len(w) - span + 1)], span) for _, w in items])
         self.prints = prints
         near = np.array([[(a ^ b).bit_count() <= 2 for b in range(256)] for a in range(256)])
-        # For each of the 8 blocks and each value of it, the items within one bit.
+        # For each of the 8 blocks and each value of it, the items within two bits.
         self.blocks = [near[:, prints[:, k]] for k in range(8)] if len(items) <= 20_000 else None
 
     def _numbers(self, words: list[str]) -> np.ndarray:

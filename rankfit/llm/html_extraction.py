@@ -46,6 +46,8 @@ _BOILERPLATE_NAMES = frozenset(
     "complementary contentinfo".split()
 )
 _MAIN = frozenset(("article", "main"))
+# Elements whose class names speak of the whole page, such as "has-sidebar".
+_WHOLE_PAGE = frozenset(("html", "body", "main"))
 
 
 def _names(attributes: str) -> list[str]:
@@ -110,7 +112,8 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
                 break
         _, path, boilerplate, main = stack[-1] if stack else ("", "", False, False)
         names = _names(token[3])
-        boilerplate = boilerplate or tag in _BOILERPLATE_TAGS or tag == "header" and not main or not _BOILERPLATE_NAMES.isdisjoint(names)
+        named = tag not in _WHOLE_PAGE and not _BOILERPLATE_NAMES.isdisjoint(names)
+        boilerplate = boilerplate or named or tag in _BOILERPLATE_TAGS or tag == "header" and not main
         stack.append((tag, f"{path}/{'.'.join([tag, *names])}", boilerplate, main or tag in _MAIN))
     yield from block()
 

@@ -137,9 +137,9 @@ def first_words(text: Column | str, count: Column | str) -> Column:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, all columns kept.
 
-    ``mix_copy`` numbers the copies of a document from 0.  Where only a part of a document is
-    taken, its text ends there.  Options are those of `mix_sources`.  Rows that share a
-    ``doc_id`` are told apart by their source and size.
+    ``mix_copy`` numbers the copies of a document from 0 and replaces a column of that name.
+    Where only a part of a document is taken, its text ends there.  Options are those of
+    `mix_sources`.  Rows that share a ``doc_id`` are told apart by their source and size.
     """
     taken = mix_sources(docs, **options).where("taken > 0").select(
         F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("size").alias("__size"), F.col("taken").alias("__taken")
@@ -151,4 +151,4 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     words = F.least(F.col("__size"), F.col("__taken") - F.col("mix_copy") * F.col("__size"))
     part = words < F.col("__size")
     text = F.when(part, first_words(F.when(part, F.col("text")), words)).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*docs.columns, "mix_copy")
+    return rows.withColumn("text", text).select(*[c for c in docs.columns if c != "mix_copy"], "mix_copy")

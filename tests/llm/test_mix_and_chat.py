@@ -58,6 +58,8 @@ def test_the_mix_holds_what_was_taken(spark):
         got[row.doc_id] += len(row.text.split())
         assert texts[row.doc_id].startswith(row.text) and row.size == "x"
     assert got == taken
+    renamed = source_mixing.mixed_documents(docs.withColumn("mix_copy", F.lit("own")))
+    assert renamed.columns == mix.columns and renamed.count() == mix.count()
     none = docs.where(F.lit(False))
     assert source_mixing.mix_sources(none).count() == source_mixing.mixed_documents(none).count() == 0
 

@@ -88,7 +88,7 @@ def test_article_without_what_surrounds_it():
     assert html_extraction.main_text(PAGE) == "Head & line\nFirst é part goes on\nSecond part <p>\na\nb"
 
 
-@pytest.mark.parametrize("page,text", [(None, ""), ("", ""), ("just text", "just text"), ("<p>open <b>end", "open end"), ("a < b <!-- x", "a < b"), ("<script>x", ""), ("<p>" * 3000 + "deep", "deep")])
+@pytest.mark.parametrize("page,text", [(None, ""), ("", ""), ("just text", "just text"), ("<p>open <b>end", "open end"), ("a < b <!-- x", "a < b"), ("<script>x", ""), ("<p>" * 3000 + "deep", "deep"), ("<body class='has-sidebar'><p>kept<div class=sidebar>gone", "kept")])
 def test_odd_pages(page, text):
     assert html_extraction.main_text(page) == text
 
