@@ -2,8 +2,8 @@
 
 A text is read as a row of words, lower-cased, with everything else taken out.  Rules are
 regular expressions over that row, each with a label, a priority and a keyword.  A text that
-has none of a few general words (`GATE`) is not looked at further, and of the rules only
-those whose keyword occurs are tried.  A place that lies within a place of a better rule is
+has none of the words that every rule needs one of (`GATE`) is not looked at further, and of
+the rules only those whose keyword occurs are tried.  A place that lies within a place of a better rule is
 dropped: "gnu lesser general public license" is one finding, not three.  Base rules name a
 phrase and are always reported.
 
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-GATE = ["licen", "copyright", "gpl", "spdx", "public domain", "warranty", "redistribution", "creative commons", "hereby granted", "permission to use"]
+# What is done under a licence.
+GIVEN = ["licensed", "released", "distributed", "published", "available", "redistributed"]
 
 # Phrases that are reported wherever they stand, with their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -88,7 +89,7 @@ NAMES = [
 # How a name becomes a statement: priority (lower is better), strength, and the pattern.
 FORMS = [
     (10, 1.0, "spdx license identifier {}"),
-    (20, 1.0, "(?:licensed|released|distributed|published|available|redistributed) under(?: the)?(?: terms of)?(?: the)? {}(?: licen[sc]e)?"),
+    (20, 1.0, f"(?:{'|'.join(GIVEN)}) under(?: the)?(?: terms of)?(?: the)? {{}}(?: licen[sc]e)?"),
     (30, 0.9, "(?:subject to|governed by|covered by|see)(?: the)?(?: terms of)?(?: the)? {} licen[sc]e"),
     (40, 0.8, "{} licen[sc]e(?: agreement)?"),
     (50, 0.7, "licen[sc]e {}"),
@@ -106,6 +107,8 @@ SENTENCES = [
     ("no-warranty", "warranty", 80, 0.3, "(?:without|no) warranty"),
     ("copyright-notice", "copyright", 90, 0.3, "copyright(?: c)? (?:19|20)[0-9][0-9]"),
 ]
+# Every place of a rule has one of these in it.
+GATE = ["licen", *(f"{given} under" for given in GIVEN), *dict.fromkeys(keyword for _, keyword, *_ in SENTENCES)]
 _RULE = "array<struct<label:string,keyword:string,priority:int,strength:double,pattern:string,base:boolean>>"
 
 

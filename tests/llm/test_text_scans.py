@@ -36,6 +36,33 @@ def test_longer_and_better_rules_win(spark):
     assert license_scan.scan_licenses(docs.where(F.lit(False))).count() == 0
 
 
+def sentence(pattern, choice):
+    """The words of a rule's pattern: optional ones left out, of others the ``choice``-th or the last."""
+    pattern = pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])")
+    pick = lambda m: "" if m[2] else (options := m[1].split("|"))[min(choice, len(options) - 1)]
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()]*)\)([?*]?)", pick, pattern)
+    return re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r"(?:\[[^]]*\]|.)\?", "", pattern.replace("\\w+", "x")))
+
+
+def test_every_rule_finds_a_text_that_holds_its_sentence_only(spark):
+    texts = sorted({(sentence(r["pattern"], k), r["label"]) for r in license_scan.rules() for k in range(6)})
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    # A rule may give way to a better one, but its place is found.
+    places = docs.select("doc_id", license_scan.rule_places(license_scan.word_row("text")).alias("p")).selectExpr("doc_id", "p.label AS labels")
+    assert [texts[r.doc_id] for r in places.collect() if texts[r.doc_id][1] not in r.labels] == []
+
+
+def test_notices_without_the_word_license(spark):
+    notices = {
+        "This project is released under Apache 2.0": "apache-2.0", "distributed under the MIT": "mit", "available under BSD 3-clause": "bsd-3-clause",
+        "All rights reserved": "proprietary", "proprietary and confidential": "proprietary", "You just do what the heck you want to.": "wtfpl",
+    }
+    docs = spark.createDataFrame([(text, text) for text in notices], "doc_id string, text string")
+    rows = license_scan.scan_licenses(docs).collect()
+    assert {r.doc_id: r.labels for r in rows} == notices and all(r.score > 0 for r in rows)
+
+
 def similarity(a, b):
     a, b = (Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in (a, b))
     return (a & b).total() / (a | b).total()
