@@ -5,7 +5,8 @@ that keep close vectors close (the rotation is learned on a bounded sample of ``
 vectors; every vector is indexed).  The codes are cut into pieces, and two vectors meet when
 some piece of theirs differs in at most one bit: one side looks up its piece as it is, the
 other also with each bit turned.  Whoever meets is compared by the cosine of the original
-vectors, so no link below the threshold is reported.
+vectors, so no link below the threshold is reported.  Vectors of different lengths have no
+cosine: each length has a rotation of its own, and only vectors of one length meet.
 
 Dense groups are not compared member by member.  Vectors of one code that lie within half the
 allowed angle of the first of them form a ball, and are all linked to each other.  Two balls
@@ -27,6 +28,8 @@ from rankfit.operators.components import connected_components
 from rankfit.session import checkpointed
 
 SAMPLE_SIZE = 10_000
+# Vectors of one length to learn from, where many lengths share the sample.
+_LEAST_SAMPLE = 1000
 # Bits by which the codes of two linked vectors may differ at most.
 MAX_BITS = 18
 _SAFE = 1e-6
@@ -76,35 +79,52 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 
 def _cosine(a: Column | str, b: Column | str) -> Column:
-    """Cosine of two vector columns in double precision."""
+    """Cosine of two vector columns in double precision, -1 for vectors of different lengths."""
 
     @F.pandas_udf("double")
     def cosine(left: pd.Series, right: pd.Series) -> pd.Series:
-        if not len(left):
-            return pd.Series([], dtype="float64")
-        return pd.Series(np.einsum("ij,ij->i", _matrix(left), _matrix(right)))
+        found = np.full(len(left), -1.0)
+        sizes = left.map(len).to_numpy()
+        for size in np.unique(sizes):
+            same = (sizes == size) & (right.map(len).to_numpy() == size)
+            if same.any():
+                found[same] = np.einsum("ij,ij->i", _matrix(left[same]), _matrix(right[same]))
+        return pd.Series(found)
 
     return cosine(a, b)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, v)`` of the vectors that can be compared: not NULL, empty or all zero, without
-    NULL, NaN or infinite components, and as long as most are."""
+    """``(vec_id, v)`` of the vectors that can be compared: not NULL, empty or all zero, and
+    without NULL, NaN or infinite components."""
     v = F.col("embedding").cast("array<double>")
     fine = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    good = vectors.select("vec_id", F.col("embedding").alias("v")).where(F.coalesce(fine, F.lit(False)))
-    length = good.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return good.where(F.size("v") == (length["n"] if length else 0))
+    return vectors.select("vec_id", F.col("embedding").alias("v")).where(F.coalesce(fine, F.lit(False)))
 
 
-def _members(classes: DataFrame, codes: BinaryCodes, half: float) -> DataFrame:
-    """``classes`` plus their code, and the ball they belong to with their angle to its centre."""
+def _samples(classes: DataFrame, lengths: dict[int, int], sample_size: int) -> dict[int, np.ndarray]:
+    """Unit vectors of each length to learn from, about ``sample_size`` together.
+
+    ``lengths`` counts the vectors of each length.
+    """
+    each = max(_LEAST_SAMPLE, sample_size // len(lengths))
+    share = F.element_at(F.create_map(*[F.lit(x) for n, count in lengths.items() for x in (n, min(1.0, each / count))]), F.size("v"))
+    chosen = classes.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).select("id", "v").toPandas().sort_values("id")["v"]
+    return {n: _matrix(vectors) for n, vectors in chosen.groupby(chosen.map(len))}
+
+
+def _members(classes: DataFrame, codes: dict[int, BinaryCodes], half: float) -> DataFrame:
+    """``classes`` plus their code, and the ball they belong to with their angle to its centre.
+
+    ``codes`` has those of each length of vectors; a code ends with that length.
+    """
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                words = codes.words(_matrix(batch["v"]))
-                yield batch.assign(code=words.astype(np.int64).tolist(), pieces=codes.cut(words).tolist())
+            for size, part in batch.groupby(batch["v"].map(len)):
+                words = codes[size].words(_matrix(part["v"]))
+                code = np.column_stack([words.astype(np.int64), np.full(len(part), size)])
+                yield part.assign(code=code.tolist(), pieces=codes[size].cut(words).tolist())
 
     kind = dict(classes.dtypes)["v"]
     with_code = checkpointed(classes.mapInPandas(coded, f"id long, n long, v {kind}, code array<long>, pieces array<long>"))
@@ -122,15 +142,15 @@ def _members(classes: DataFrame, codes: BinaryCodes, half: float) -> DataFrame:
 
 
 def _meeting_balls(balls: DataFrame, piece_bits: int) -> DataFrame:
-    """``(a, b)``: pairs of balls, ``a < b``, with a piece that differs in at most one bit."""
-    pieces = balls.select("ball", F.col("code")[0].alias("word"), F.posexplode("pieces").alias("slot", "piece"))
+    """``(a, b)``: pairs of balls of one length, ``a < b``, with a piece that differs in at most one bit."""
+    pieces = balls.select("ball", F.element_at("code", -1).alias("size"), F.col("code")[0].alias("word"), F.posexplode("pieces").alias("slot", "piece"))
     turned = F.array(F.lit(0).cast("long"), *[F.lit(1 << k).cast("long") for k in range(piece_bits)])
-    asked = pieces.select("ball", "word", "slot", "piece", F.explode(turned).alias("turn")).select(
-        F.col("ball").alias("a"), F.col("word").alias("a_word"), "slot", F.col("piece").bitwiseXOR(F.col("turn")).alias("piece")
+    asked = pieces.select("ball", "size", "word", "slot", "piece", F.explode(turned).alias("turn")).select(
+        F.col("ball").alias("a"), "size", F.col("word").alias("a_word"), "slot", F.col("piece").bitwiseXOR(F.col("turn")).alias("piece")
     )
-    kept = pieces.select(F.col("ball").alias("b"), F.col("word").alias("b_word"), "slot", "piece")
+    kept = pieces.select(F.col("ball").alias("b"), "size", F.col("word").alias("b_word"), "slot", "piece")
     near = F.bit_count(F.col("a_word").bitwiseXOR(F.col("b_word"))) <= MAX_BITS
-    return asked.join(kept, ["slot", "piece"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    return asked.join(kept, ["size", "slot", "piece"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def link_embeddings(
@@ -145,14 +165,14 @@ def link_embeddings(
     """
     good = usable_vectors(vectors.where("vec_id IS NOT NULL"))
     classes = checkpointed(good.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")).select("id", "n", "v"))
-    count = classes.count()
+    lengths = {r["size"]: r["count"] for r in classes.groupBy(F.size("v").alias("size")).count().collect()}
     alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not count:
+    if not lengths:
         return alone
     limit = math.acos(threshold)
-    chosen = classes.orderBy(F.xxhash64("id"), "id").limit(sample_size).select("v").toPandas()
-    piece_bits = min(32, max(16, math.ceil(math.log2(count))))
-    codes = BinaryCodes(_matrix(chosen["v"]), piece_bits, pieces_needed(piece_bits, threshold, recall, 64 // piece_bits))
+    piece_bits = min(32, max(16, math.ceil(math.log2(max(lengths.values())))))
+    pieces = pieces_needed(piece_bits, threshold, recall, 64 // piece_bits)
+    codes = {n: BinaryCodes(sample, piece_bits, pieces) for n, sample in _samples(classes, lengths, sample_size).items()}
     members = _members(classes, codes, limit / 2 - _SAFE)
 
     balls = checkpointed(

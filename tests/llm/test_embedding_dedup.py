@@ -37,6 +37,16 @@ def test_links_equal_all_pairs(spark):
     assert got[5000] == expected[5000][0]
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for size, first, count in ((48, 0, 100), (64, 1000, 60)):
+        own = [rng.normal(size=size) for _ in range(count // 2)]
+        rows += [(first + i, np.float32(own[i // 2] + rng.normal(size=size) * 0.02 * (i % 2)).tolist()) for i in range(count)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_embeddings(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)).collect()}
+    assert found == {i: (1, i - i % 2) for i, _ in rows}
+
+
 def test_vectors_that_cannot_be_compared(spark):
     odd = [None, [], [0.0, 0.0], [math.nan, 1.0], [math.inf, 1.0], [None, 1.0], [1.0, 2.0, 3.0]]
     rows = [(i, v, None) for i, v in enumerate(odd)] + [(10, [1.0, 2.0], None), (11, [2.0, 4.0], None), (12, [2.0, -1.0], None), (12, [2.0, -1.0], None)]
