@@ -1,10 +1,12 @@
 """Near-duplicate embeddings through binary codes learned by iterative quantisation.
 
-Vectors are centred and rotated so that the signs of their coordinates make balanced codes
+Vectors are centred, where that pays, and rotated so that the signs of their coordinates make balanced codes
 that keep close vectors close (the rotation is learned on a bounded sample of ``sample_size``
 vectors; every vector is indexed).  The codes are cut into pieces, and two vectors meet when
 some piece of theirs differs in at most one bit: one side looks up its piece as it is, the
-other also with each bit turned.  Whoever meets is compared by the cosine of the original
+other also with each bit turned.  Centring spreads vectors that share a direction, and with
+them those that are close, so the number of pieces follows from the angles that pairs at the
+threshold have after it.  Whoever meets is compared by the cosine of the original
 vectors, so no link below the threshold is reported.  Vectors of different lengths have no
 cosine: each length has a rotation of its own, and only vectors of one length meet.
 
@@ -17,6 +19,7 @@ between are their members compared.  Exact copies are one member, counted as oft
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,20 +33,24 @@ from rankfit.session import checkpointed
 SAMPLE_SIZE = 10_000
 # Vectors of one length to learn from, where many lengths share the sample.
 _LEAST_SAMPLE = 1000
-# Bits by which the codes of two linked vectors may differ at most.
+# Bits by which the codes of two linked vectors may always differ; more where their angles ask for it.
 MAX_BITS = 18
+_MOST_PIECES = 1 << 20
 _SAFE = 1e-6
 
 
 class BinaryCodes:
     """Rotations that turn vectors into 64-bit words, and how the words are cut into pieces."""
 
-    def __init__(self, sample: np.ndarray, piece_bits: int, pieces: int, rounds: int = 40):
-        self.mean, self.piece_bits, self.pieces = sample.mean(axis=0), piece_bits, pieces
-        centred, size = sample - self.mean, sample.shape[1]
+    def __init__(self, sample: np.ndarray, centre: np.ndarray, piece_bits: int, pieces: int, most_bits: int):
+        self.centre, self.piece_bits, self.pieces, self.most_bits = centre, piece_bits, pieces, most_bits
+        centred, size = sample - centre, sample.shape[1]
         random = np.random.default_rng(11)
         self.rotations = []
-        for _ in range(-(-pieces // (64 // piece_bits))):
+        words = -(-pieces // (64 // piece_bits))
+        # Learning takes as long for many rotations as for ten.
+        rounds = min(40, 400 // words)
+        for _ in range(words):
             parts = []
             for _ in range(-(-64 // size)):
                 turn = np.linalg.qr(random.standard_normal((size, size)))[0][:, :64]
@@ -55,7 +62,7 @@ class BinaryCodes:
 
     def words(self, vectors: np.ndarray) -> np.ndarray:
         """One or more 64-bit words for each vector."""
-        bits = np.hstack([(vectors - self.mean) @ turn > 0 for turn in self.rotations])
+        bits = np.hstack([(vectors - self.centre) @ turn > 0 for turn in self.rotations])
         return np.packbits(bits, axis=1).view(">u8").astype(np.uint64)
 
     def cut(self, words: np.ndarray) -> np.ndarray:
@@ -66,11 +73,47 @@ class BinaryCodes:
         return np.column_stack(cuts).astype(np.int64)
 
 
-def pieces_needed(piece_bits: int, threshold: float, recall: float, word_pieces: int) -> int:
-    """Pieces so that two vectors just at the threshold meet with chance ``recall``."""
-    p = math.acos(threshold) / math.pi
-    one = (1 - p) ** piece_bits + piece_bits * p * (1 - p) ** (piece_bits - 1)
-    return max(word_pieces, math.ceil(math.log(1 - recall) / math.log(1 - one)))
+def _turned_bits(a: np.ndarray, b: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """The share of code bits in which each row of ``a`` and ``b`` is expected to differ."""
+    a, b = a - centre, b - centre
+    lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    return np.arccos(np.clip(np.einsum("ij,ij->i", a, b) / np.maximum(lengths, 1e-30), -1, 1)) / math.pi
+
+
+def _meeting(turned: np.ndarray, piece_bits: int) -> np.ndarray:
+    """The chance that a piece differs in at most one bit."""
+    return (1 - turned) ** piece_bits + piece_bits * turned * (1 - turned) ** (piece_bits - 1)
+
+
+def pieces_needed(turned: np.ndarray, piece_bits: int, recall: float) -> int:
+    """Pieces so that the share ``recall`` of pairs meets, given the share of bits in which each differs."""
+    apart = 1 - _meeting(turned, piece_bits)
+    return bisect_left(range(_MOST_PIECES), recall, lo=64 // piece_bits, key=lambda pieces: 1 - np.mean(apart**pieces))
+
+
+def fit_codes(sample: np.ndarray, count: int, piece_bits: int, threshold: float, recall: float) -> BinaryCodes:
+    """Codes for ``count`` unit vectors like those of ``sample``, centred if that makes less work.
+
+    Where nearly all vectors are close to each other, centring would part them.
+    """
+    random = np.random.default_rng(7)
+    mixed = lambda: sample[random.permutation(len(sample))]
+    # Partners just at the threshold, in directions in which the vectors differ.
+    away = mixed() - mixed() + 1e-9 * random.standard_normal(sample.shape)
+    away -= np.einsum("ij,ij->i", away, sample)[:, None] * sample
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-30)
+    partners, strangers = threshold * sample + math.sqrt(1 - threshold**2) * away, mixed()
+    plans = []
+    for centre in (sample.mean(axis=0), np.zeros(sample.shape[1])):
+        turned = _turned_bits(sample, partners, centre)
+        # Bits of a code depend on each other a little, so half of the allowed misses are left for that.
+        pieces = pieces_needed(turned, piece_bits, (1 + recall) / 2)
+        met = count * float(_meeting(_turned_bits(sample, strangers, centre), piece_bits).mean())
+        most = float(np.quantile(turned, 0.99))
+        most_bits = max(MAX_BITS, math.ceil(64 * most + 3 * math.sqrt(64 * most * (1 - most))))
+        plans.append((pieces * (piece_bits + 1 + met), pieces, most_bits, centre))
+    _, pieces, most_bits, centre = min(plans, key=lambda plan: plan[0])
+    return BinaryCodes(sample, centre, piece_bits, pieces, most_bits)
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -141,7 +184,7 @@ def _members(classes: DataFrame, codes: dict[int, BinaryCodes], half: float) ->
     )
 
 
-def _meeting_balls(balls: DataFrame, piece_bits: int) -> DataFrame:
+def _meeting_balls(balls: DataFrame, piece_bits: int, most_bits: int) -> DataFrame:
     """``(a, b)``: pairs of balls of one length, ``a < b``, with a piece that differs in at most one bit."""
     pieces = balls.select("ball", F.element_at("code", -1).alias("size"), F.col("code")[0].alias("word"), F.posexplode("pieces").alias("slot", "piece"))
     turned = F.array(F.lit(0).cast("long"), *[F.lit(1 << k).cast("long") for k in range(piece_bits)])
@@ -149,7 +192,7 @@ def _meeting_balls(balls: DataFrame, piece_bits: int) -> DataFrame:
         F.col("ball").alias("a"), "size", F.col("word").alias("a_word"), "slot", F.col("piece").bitwiseXOR(F.col("turn")).alias("piece")
     )
     kept = pieces.select(F.col("ball").alias("b"), "size", F.col("word").alias("b_word"), "slot", "piece")
-    near = F.bit_count(F.col("a_word").bitwiseXOR(F.col("b_word"))) <= MAX_BITS
+    near = F.bit_count(F.col("a_word").bitwiseXOR(F.col("b_word"))) <= most_bits
     return asked.join(kept, ["size", "slot", "piece"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
@@ -171,8 +214,8 @@ def link_embeddings(
         return alone
     limit = math.acos(threshold)
     piece_bits = min(32, max(16, math.ceil(math.log2(max(lengths.values())))))
-    pieces = pieces_needed(piece_bits, threshold, recall, 64 // piece_bits)
-    codes = {n: BinaryCodes(sample, piece_bits, pieces) for n, sample in _samples(classes, lengths, sample_size).items()}
+    samples = _samples(classes, lengths, sample_size)
+    codes = {n: fit_codes(sample, lengths[n], piece_bits, threshold, recall) for n, sample in samples.items()}
     members = _members(classes, codes, limit / 2 - _SAFE)
 
     balls = checkpointed(
@@ -182,7 +225,7 @@ def link_embeddings(
     )
     centre = members.where("id = ball").select("ball", "v").join(balls.select("ball", "weight", "radius"), "ball")
     side = lambda name: centre.select(*[F.col(c).alias(name if c == "ball" else f"{name}_{c}") for c in centre.columns])
-    met = _meeting_balls(balls, piece_bits).join(side("a"), "a").join(side("b"), "b").withColumn("cosine", _cosine("a_v", "b_v"))
+    met = _meeting_balls(balls, piece_bits, max(c.most_bits for c in codes.values())).join(side("a"), "a").join(side("b"), "b").withColumn("cosine", _cosine("a_v", "b_v"))
     apart, reach = F.acos(F.least("cosine", F.lit(1.0))), F.col("a_radius") + F.col("b_radius")
     single = reach == 0
     whole = F.when(single, F.col("cosine") >= threshold).otherwise(apart + reach <= limit - _SAFE)
