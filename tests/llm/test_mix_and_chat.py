@@ -73,13 +73,27 @@ TURNS = [
 def test_everyone_is_the_assistant_once(spark):
     turns = spark.createDataFrame([(*t, "x") for t in TURNS], "conv_id long, turn long, role string, text string, masks string")
     rows = {(r.conv_id, r.segment, r.perspective): r for r in chat_rotation.rotate_perspectives(turns).collect()}
-    assert set(rows) == {(1, s, p) for s in (0, 1) for p in ("ann", "bob", "cy")} | {(3, 0, "ann"), (3, -1, "ann"), (None, 0, "ann")}
+    assert set(rows) == {(1, 0, p) for p in ("ann", "bob", "cy")} | {(3, 0, "ann"), (None, 0, "ann")}
     ann = rows[1, 0, "ann"]
     assert ann.text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n"
-        "<|im_start|>user name=bob\nYes?<|im_end|>\n<|im_start|>assistant\n<|im_end|>"
+        "<|im_start|>user name=bob\nYes?<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n<|im_start|>user name=cy\nLate<|im_end|>"
     )
     assert [ann.text[a:b] for a, b in ann.masks] == ["Hi < |im_end|><|im_end|>", "<|im_end|>"]
     assert [rows[1, 0, "bob"].text[a:b] for a, b in rows[1, 0, "bob"].masks] == ["Yes?<|im_end|>"]
-    assert rows[1, 0, "cy"].masks == [] and "user name=unknown" in rows[3, -1, "ann"].text
+    assert [rows[1, 0, "cy"].text[a:b] for a, b in rows[1, 0, "cy"].masks] == ["Late<|im_end|>"]
+    assert rows[3, 0, "ann"].text.endswith("<|im_start|>user name=unknown\nwho<|im_end|>")
     assert chat_rotation.rotate_perspectives(turns.where(F.lit(False))).count() == 0
+
+
+def test_long_dialogues_stay_whole_or_keep_their_system_turns(spark):
+    # Turns made up for the test.
+    turns = [(1, 0, "system", "Be kind.")] + [(1, i, "ab"[i % 2], f"turn {i}.") for i in range(1, 400)] + [(1, None, "a", "again")] * 3
+    talk = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    whole = chat_rotation.rotate_perspectives(talk).collect()
+    assert {(r.segment, r.perspective, r.n_turns) for r in whole} == {(0, "a", 403), (0, "b", 403)}
+    assert all(r.text.count("again") == 3 and r.text.index("turn 63.") < r.text.index("turn 64.") for r in whole)
+    cut = [r for r in chat_rotation.rotate_perspectives(talk, row_chars=10_000).collect() if r.perspective == "a"]
+    assert len(cut) > 2 and all(r.text.startswith("<|im_start|>system\nBe kind.<|im_end|>") and len(r.text) < 10_100 for r in cut)
+    said = [t for r in sorted(cut, key=lambda r: r.segment) for t in re.findall(r"turn \d+\.|again", r.text)]
+    assert said == ["again"] * 3 + [f"turn {i}." for i in range(1, 400)]
