@@ -5,7 +5,8 @@ become one node of the site's tree.  A node is important if its content differs
 page; its importance is the entropy of its texts over the pages, from 0 (the same everywhere)
 to 1 (new on each page).  Branches that a site repeats are thus found whatever they are
 called.  They are removed from each page, next to those that HTML itself or their class
-names mark as menus, headers, footers, sidebars, notices, adverts, forms or comments.
+names mark as menus, headers, footers, sidebars, notices, adverts, forms or comments.  A class
+name such as "has-sidebar" does not remove an element that holds the page's article.
 
 Copies of a page count once, so a site that serves one article at many addresses doesn't
 lose it.  Only counts are exchanged between tasks; pages are read where they lie.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,7 +49,7 @@ _BOILERPLATE_NAMES = frozenset(
 )
 _MAIN = frozenset(("article", "main"))
 # Elements whose class names speak of the whole page, such as "has-sidebar".
-_WHOLE_PAGE = frozenset(("html", "body", "main"))
+_WHOLE_PAGE = frozenset(("html", "body", "main", "article"))
 
 
 def _names(attributes: str) -> list[str]:
@@ -55,29 +57,63 @@ def _names(attributes: str) -> list[str]:
     return [w for _, a, b, c in found for w in re.split(r"[^a-z]+", (a or b or c).lower()) if w]
 
 
+def _wrappers(blocks: list[tuple[str, tuple[int, ...], list[tuple[str, tuple[int, ...]]]]]) -> set[int]:
+    """The elements with a boilerplate name that hold the page's article, or most of its text without one.
+
+    ``blocks`` are those of `text_blocks` before anything named is left out: path, articles
+    around the block, and its pieces with the named elements around each.
+    """
+    sizes, total, articles = Counter(), 0, Counter()
+    for _, within, pieces in blocks:
+        for piece, named in pieces:
+            size = len(piece.strip())
+            total += size
+            sizes.update(dict.fromkeys(named, size))
+            articles.update(dict.fromkeys(within[-1:], size))
+    if not sizes:
+        return set()
+    article = max(articles, key=articles.get) if articles else None
+    # Elements are numbered by where they begin, so those around the article have smaller numbers.
+    inside = [named for _, within, pieces in blocks if article in within for _, named in pieces]
+    around = {k for named in inside for k in named if k < article}
+    if any(around.issuperset(named) for named in inside):
+        return around
+    return around | {k for k, size in sizes.items() if 2 * size > total}
+
+
 def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
     """``(path, main, text)`` of each block in page order, marked boilerplate left out.
 
     ``main`` tells whether the block lies in an ``article`` or ``main`` element.
     """
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, boilerplate, main
-    words: list[str] = []
-    place = ("", False)
+    blocks = list(_all_blocks(page))
+    wrappers = _wrappers(blocks)
+    for path, articles, pieces in blocks:
+        text = " ".join("".join(piece for piece, named in pieces if wrappers.issuperset(named)).split())
+        if text:
+            yield path, bool(articles), text
+
+
+def _all_blocks(page: str) -> Iterator[tuple[str, tuple[int, ...], list[tuple[str, tuple[int, ...]]]]]:
+    """Blocks as `_wrappers` takes them, without elements that are boilerplate by their tag."""
+    # Tag, path, boilerplate, articles around, named elements around.
+    stack: list[tuple[str, str, bool, tuple[int, ...], tuple[int, ...]]] = []
+    words: list[tuple[str, tuple[int, ...]]] = []
+    place = ("", ())
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, str]]:
-        text = " ".join("".join(words).split())
+    def block() -> Iterator[tuple[str, tuple[int, ...], list[tuple[str, tuple[int, ...]]]]]:
+        if words:
+            yield *place, words.copy()
         words.clear()
-        if text:
-            yield *place, text
 
     def add(piece: str) -> None:
         nonlocal place
         if piece and not (stack and stack[-1][2]):
             if not words:
-                outer = next((x for x in reversed(stack) if x[0] not in _INLINE), ("", "", False, False))
+                outer = next((x for x in reversed(stack) if x[0] not in _INLINE), ("", "", False, (), ()))
                 place = (outer[1], outer[3])
-            words.append(html.unescape(piece))
+            words.append((html.unescape(piece), stack[-1][4] if stack else ()))
 
     while at < len(page):
         token = _TOKEN.search(page, at)
@@ -89,8 +125,8 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         if not token[2]:
             continue
         tag, closing = token[2].lower(), bool(token[1])
-        if tag == "br":
-            words.append(" ")
+        if tag == "br" and words:
+            words.append((" ", ()))
         if tag not in _INLINE:
             yield from block()
         if closing:
@@ -110,11 +146,14 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
                 break
             if stack[k][0] not in _INLINE:
                 break
-        _, path, boilerplate, main = stack[-1] if stack else ("", "", False, False)
+        _, path, boilerplate, articles, named = stack[-1] if stack else ("", "", False, (), ())
         names = _names(token[3])
-        named = tag not in _WHOLE_PAGE and not _BOILERPLATE_NAMES.isdisjoint(names)
-        boilerplate = boilerplate or named or tag in _BOILERPLATE_TAGS or tag == "header" and not main
-        stack.append((tag, f"{path}/{'.'.join([tag, *names])}", boilerplate, main or tag in _MAIN))
+        if tag not in _WHOLE_PAGE and not _BOILERPLATE_NAMES.isdisjoint(names):
+            named = (*named, at)
+        boilerplate = boilerplate or tag in _BOILERPLATE_TAGS or tag == "header" and not articles
+        if tag in _MAIN:
+            articles = (*articles, at)
+        stack.append((tag, f"{path}/{'.'.join([tag, *names])}", boilerplate, articles, named))
     yield from block()
 
 

@@ -120,6 +120,17 @@ def test_odd_pages(page, text):
     assert html_extraction.main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article><p>Long story</p></article><div class=sidebar>Side</div></div>",
+    "<article class='post category-social comments-open'><p>Long story</p><div class=share>Tell all</div></article>",
+    "<main><div class='search-page'><article>Long story</article></div><div id=comments><article>Nice!</article></div></main>",
+    "<div class='social-site'><p>Long story</p></div><div class=ad>Buy</div>",
+    "<article><div class='notice-text'>Long story</div><div class=ad>Buy</div></article>",
+])
+def test_class_names_of_wrappers_remove_no_article(page):
+    assert html_extraction.main_text(page) == "Long story"
+
+
 def test_branches_that_a_site_repeats_are_removed(spark):
     page = lambda i: f"<div class='zone'>Call us now</div><div class='story'><p>Story {i}</p><p>Its end {i * 7}</p></div>"
     rows = [(i, f"https://Site.example/{i}", page(i), 0) for i in range(12)] + [(50, "https://one.example/", page(1), 0), (51, None, page(2), 0), (52, "https://site.example/x", None, 0)]
