@@ -5,7 +5,7 @@ word that reports what others say, or none of these.  Five small finite-state tr
 read these symbols together: insults emit their weight, threats emit theirs once a person
 follows, and the other three raise or lower what is emitted while they are in force.  So
 "you are an idiot" counts more than "idiot", and "not an idiot" or "they called it trash"
-count less.
+count less.  A text is judged by its heaviest clause, so that mild ones do not add up in a long text.
 
 The insults of the list below are a start.  Others, in any language, are learned from
 labelled texts: words or beginnings of words that toxic texts have and clean ones lack.
@@ -74,7 +74,7 @@ def clause_weight(symbols: list[tuple[str | None, float]]) -> float:
 class ToxicityGrammar:
     """``learned`` maps words, and beginnings of words with a final ``*``, to weights.
 
-    A text whose clauses weigh ``cut`` together has score 0.5.
+    A text whose heaviest clause weighs ``cut`` has score 0.5.
     """
 
     learned: dict[str, float] = field(default_factory=dict)
@@ -92,14 +92,14 @@ class ToxicityGrammar:
         return found
 
     def weight(self, text: str | None) -> float:
-        """What all clauses of a text weigh together."""
+        """What the heaviest clause of a text weighs."""
         lowered = (text or "").lower()
         words = set(_WORD.findall(lowered))
         telling = [w for w in words if self.symbol(w)[0] in (INSULT, THREAT)]
         if not telling:
             return 0.0
         clauses = (c for c in _CLAUSE_END.split(lowered) if any(w in c for w in telling))
-        return sum(clause_weight([self.symbol(w) for w in _WORD.findall(c)]) for c in clauses)
+        return max((clause_weight([self.symbol(w) for w in _WORD.findall(c)]) for c in clauses), default=0.0)
 
     def score(self, text: str | None) -> float:
         weight = self.weight(text)

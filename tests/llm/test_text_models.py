@@ -75,6 +75,13 @@ def test_grammar_weighs_clauses():
     assert weight("we will hurt you") > 0 == weight("it does hurt. you know") == weight("a fine day") == weight(None)
 
 
+def test_mild_clauses_do_not_add_up():
+    # A text made up for the test.
+    grammar = toxicity.ToxicityGrammar()
+    mild = "That is not an idiot. The day was fine. "
+    assert grammar.score(mild * 50) == grammar.score(mild) < 0.5 <= grammar.score(mild * 50 + "You idiot.")
+
+
 def test_insults_are_learned_from_labels(spark):
     rng = random.Random(4)
     rows = []
