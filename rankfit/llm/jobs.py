@@ -11,13 +11,15 @@ from rankfit.llm import (
     embedding_dedup,
     html_extraction,
     language_id,
+    lexical_search,
     license_scan,
     quality,
     simhash_dedup,
     source_mixing,
     toxicity,
+    web_archive,
 )
-from rankfit.session import table
+from rankfit.session import table, work_path
 
 
 def _remainder(count: int):
@@ -89,3 +91,23 @@ def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_extraction.extract_main_text(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page written to WARC archives and read back: its size, digest and the page it revisits."""
+    pages, path = table(spark, tables_dir, "pages"), work_path(spark, "archives")
+    uri = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")))
+    web_archive.write_archives(pages.select(uri.alias("record_id"), F.col("page_id").alias("order"), "url", "html"), path)
+    found = web_archive.read_archives(spark, path, payloads=False)
+
+    def page(record: str):
+        return F.expr(f"try_cast(substring({record}, 10) AS BIGINT)")
+
+    return found.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem"
+    )
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to see where it may come from."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
