@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfit.operators import graph
+from rankfit.operators.logistic import fit_categories
 from rankfit.operators.pagerank import ROUNDS, pagerank
+from rankfit.operators.shortest_paths import shortest_paths
 from rankfit.operators.upsert import read_latest_table, upsert_latest
 from rankfit.plans.links import top_k
 from rankfit.plans.reference_sql import pagerank_sql
@@ -206,6 +208,33 @@ def route_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trend.withColumnsRenamed({"src": "origin_airport_id", "dst": "dest_airport_id"})
 
 
+def shortest_route_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest way between any two airports, changes included, and its number of flights."""
+    routes = flight_edges(_current(spark, tables_dir), "distance").where("distance > 0 AND distance < double('Infinity')")
+    return shortest_paths(routes).select(
+        F.col("src").alias("origin_airport_id"), F.col("dst").alias("dest_airport_id"), "distance", F.col("hops").alias("flights")
+    )
+
+
+def cancellation_probabilities(flights: DataFrame, model_path: str) -> DataFrame:
+    """``(flight_id, probability)`` of being cancelled, by carrier, both airports and calendar month.
+
+    ``flights`` have one row per flight.  The weights are written to ``model_path``.
+    """
+    columns = ["carrier", "origin_airport_id", "dest_airport_id", "month"]
+    flights = checkpointed(flights.select("flight_id", "cancelled", *columns[:3], F.month("fl_date").alias("month")))
+    counts = flights.groupBy(columns).agg(F.count("*").alias("n"), F.count_if("cancelled").alias("positive"))
+    model, scored = fit_categories(counts, columns)
+    publish(model.table(flights), model_path)
+    same = [flights[c].eqNullSafe(scored[c]) for c in columns]
+    return flights.join(scored, same).select("flight_id", "probability")
+
+
+def cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each current flight is to be cancelled, with the model written to a table."""
+    return cancellation_probabilities(_current(spark, tables_dir), work_path(spark, "cancellation-model"))
+
+
 # -- reference SQL (DuckDB, tables as views) --------------------------------------------
 
 CURRENT_FLIGHTS_SQL = (

@@ -19,9 +19,10 @@ from rankfit.operators.pagerank import (
     rank_update as sum_contributions,
     round_summaries,
 )
+from rankfit.operators.reach import estimate_reach, strong_components
 from rankfit.operators.resumable import resumable_pagerank
 from rankfit.plans.reference_sql import pagerank_sql
-from rankfit.session import table, work_path
+from rankfit.session import checkpointed, table, work_path
 from rankfit.sources.links import link_edges, link_nodes
 
 
@@ -192,6 +193,23 @@ def link_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nodes.join(sizes, "component").select("node", "component", "size")
 
 
+def link_strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of pages in which rank can circulate for ever; rank never leaves those that are traps."""
+    edges = _edges(spark, tables_dir).distinct()
+    members = checkpointed(strong_components(edges))
+    target = members.select(F.col("node").alias("dst"), F.col("component").alias("target"))
+    leaving = edges.join(members, F.col("src") == F.col("node")).join(target, "dst", "left").where(~F.col("target").eqNullSafe(F.col("component")))
+    groups = members.groupBy("component").agg(F.count("*").alias("size"))
+    groups = groups.join(leaving.select("component", F.lit(False).alias("trap")).distinct(), "component", "left")
+    return members.join(groups, "component").select("node", "component", "size", F.coalesce("trap", F.lit(True)).alias("trap"))
+
+
+def page_reach_estimate(spark: SparkSession, tables_dir: str, clicks: int = 3) -> DataFrame:
+    """About how many pages a reader can get to from each page within ``clicks`` clicks, itself included."""
+    links = _links(spark, tables_dir)
+    return estimate_reach(link_edges(links), link_nodes(links), clicks).select("node", F.col("reach").alias("pages"))
+
+
 # -- reference SQL (DuckDB, tables as views) --------------------------------------------
 
 LINK_EDGES_SQL = (

@@ -99,18 +99,6 @@ def hadoop_list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The first ``count`` bytes of a file, fewer if it is shorter.  ``path`` is a URI."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
-    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
-    try:
-        found = [stream.read() for _ in range(count)]
-    finally:
-        stream.close()
-    return bytes(b for b in found if b >= 0)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that is either there as a whole or not at all."""
     jvm = spark.sparkContext._jvm

@@ -6,8 +6,8 @@ ending does not start an extra empty line.  Files are read in splits, so a file
 is shared by many tasks; lines are numbered by what the splits before theirs hold.
 
 Spark's text source drops a byte-order mark at the start of a file.  Here it is put back, so
-that a file's first line reads exactly as delivered: the first three bytes of each file tell
-whether it had one.
+that a file's first line reads exactly as delivered: a file that is longer than its lines
+together had one.  Compressed files don't get it back, since their lines don't tell their size.
 
 A *header* is any line whose text equals line 1 of any file.  Header values are few
 (at most one per file), so they are broadcast after a size check.
@@ -15,47 +15,53 @@ A *header* is any line whose text equals line 1 of any file.  Header values are
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankfit.session import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast, checkpointed, first_bytes
+from rankfit.session import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast, checkpointed
 
 _MARK = "\ufeff"
-# What a text source gives, batch or stream: the line, and where its split lies.
-SPLIT_LINES = ["_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value"]
-
+_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
+# What a text source that ends lines at a newline gives, batch or stream: the line, the bytes
+# it takes up, and where its split lies.
+SPLIT_LINES = [
+    "_metadata.file_path AS file_name", "_metadata.file_size AS file_size", "_metadata.file_block_start AS split",
+    "octet_length(value) + 1 AS bytes", "value",
+]
 
-def _marked_files(files: DataFrame) -> DataFrame:
-    """The ``file_name`` of each file that begins with a byte-order mark.
 
-    One short read per file; the lines themselves stay with the executors.
-    """
-    spark, mark = files.sparkSession, _MARK.encode("utf-8")
-    with ThreadPoolExecutor(16) as pool:
-        names = (r["file_name"] for r in files.toLocalIterator())
-        found = pool.map(lambda name: (name, first_bytes(spark, name, len(mark)) == mark), names)
-        return spark.createDataFrame([(name,) for name, marked in found if marked], "file_name string")
+def _split_at_returns(lines: DataFrame) -> DataFrame:
+    """Lines that end at a carriage return as well; the first of each keeps the bytes of all."""
+    whole = r"IF(endswith(value, '\r'), substring(value, 1, length(value) - 1), value)"
+    parts = lines.select("file_name", "file_size", "split", "bytes", F.posexplode(F.split(F.expr(whole), "\r")).alias("part", "value"))
+    return parts.withColumn("bytes", F.when(F.col("part") == 0, F.col("bytes")).otherwise(0)).drop("part")
 
 
 def number_lines(split_lines: DataFrame) -> DataFrame:
-    """``(file_name, line_no, value)`` from the columns `SPLIT_LINES`; ``line_no`` starts at 1."""
+    """``(file_name, line_no, value)`` from the columns `SPLIT_LINES`; ``line_no`` starts at 1.
+
+    The files are read twice, first to count the lines of each split.
+    """
     # Within a task the rows of a split come one after another, so ids count its lines.
-    rows = checkpointed(split_lines.withColumn("place", F.monotonically_increasing_id()))
-    splits = rows.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.min("place").alias("first"))
-    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    starts = checkpointed(splits.select("file_name", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-    marked = _marked_files(starts.where("before = 0").select("file_name").distinct()).withColumn("mark", F.lit(_MARK))
-    side, _ = bounded_broadcast(starts.join(F.broadcast(marked), "file_name", "left"))
+    rows = split_lines.withColumn("place", F.monotonically_increasing_id())
+    splits = rows.groupBy("file_name", "split").agg(
+        F.count("*").alias("n"), F.min("place").alias("first"), F.sum("bytes").alias("bytes"), F.max("file_size").alias("file_size")
+    )
+    file = Window.partitionBy("file_name")
+    earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    # The last line may lack its newline, so a longer file exceeds its lines by two or three bytes.
+    marked = (F.col("file_size") - F.sum("bytes").over(file) >= 2) & ~F.col("file_name").rlike(_COMPRESSED)
+    starts = splits.select("file_name", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), marked.alias("marked"))
+    side, _ = bounded_broadcast(checkpointed(starts))
     number = F.col("place") - F.col("first") + F.col("before") + 1
-    value = F.when((number == 1) & F.col("mark").isNotNull(), F.concat("mark", "value")).otherwise(F.col("value"))
+    value = F.when((number == 1) & F.col("marked"), F.concat(F.lit(_MARK), "value")).otherwise(F.col("value"))
     return rows.join(side, ["file_name", "split"]).select("file_name", number.alias("line_no"), value.alias("value"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, value)`` for every line of every file under ``path``."""
-    return number_lines(spark.read.option("recursiveFileLookup", "true").text(path).selectExpr(*SPLIT_LINES))
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    return number_lines(_split_at_returns(lines.selectExpr(*SPLIT_LINES)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ By default a batch takes all files that have arrived; ``files_per_batch`` makes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfit.operators.pagerank import ROUNDS, pagerank
@@ -169,6 +169,63 @@ def read_daily_route_counts(spark: SparkSession, out_dir: str, lateness: str = "
     return counts.select("fl_date", "origin_airport_id", "dest_airport_id", "flights", closed.alias("closed"))
 
 
+# -- routes that fall silent --------------------------------------------------------------
+
+_FLOWN = "flight_id bigint, fl_date date, origin_airport_id bigint, dest_airport_id bigint, cancelled boolean, loaded_at timestamp"
+_SILENCE = "origin_airport_id bigint, dest_airport_id bigint, last_flight date, next_flight date, days_flown bigint"
+
+
+def silences(flights: DataFrame, until, days: int = 30) -> DataFrame:
+    """Every time that no flight was flown on a route for over ``days`` days.
+
+    ``flights`` have one row per flight; ``until`` is the last day anything is known of.  Each
+    silence has the flight days before and after it, the latter NULL while it lasts, and the
+    number of days the route was flown until then.
+    """
+    route = ["origin_airport_id", "dest_airport_id"]
+    flown = flights.where("NOT cancelled AND origin_airport_id IS NOT NULL AND dest_airport_id IS NOT NULL")
+    order = Window.partitionBy(*route).orderBy("fl_date")
+    flight_days = flown.select(*route, "fl_date").distinct().select(
+        *route,
+        F.col("fl_date").alias("last_flight"),
+        F.lead("fl_date").over(order).alias("next_flight"),
+        F.row_number().over(order).cast("long").alias("days_flown"),
+    )
+    return flight_days.where(F.date_diff(F.coalesce("next_flight", F.lit(until).cast("date")), "last_flight") > days)
+
+
+def stream_route_alerts(spark: SparkSession, source: str, out_dir: str, days: int = 30, files_per_batch: int | None = None) -> DataFrame:
+    """Raise an alert when a route falls silent, and say when it is flown again.
+
+    After each batch its news are written to ``<out_dir>/alerts``: silences that were ``raised``,
+    that ``changed``, above all by the flight that ended them, or that late rows have ``withdrawn``.
+    The news are the difference between the silences after this batch and after the one before, so
+    a batch repeated after a stop replaces its own news.  Returned are all silences known in the end.
+    """
+    key = ["origin_airport_id", "dest_airport_id", "last_flight"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        upsert_latest(batch.select(*[c.split()[0] for c in _FLOWN.split(", ")]), f"{out_dir}/current", "flight_id", "loaded_at", str(batch_id))
+        batch.agg(F.max("fl_date").alias("day")).write.mode("overwrite").parquet(f"{out_dir}/days/batch={batch_id}")
+        until = session.read.parquet(f"{out_dir}/days").agg(F.max("day")).first()[0]
+        current = read_latest_table(session, f"{out_dir}/current", "flight_id", "loaded_at", _FLOWN)
+        silences(current, until, days).write.mode("overwrite").parquet(f"{out_dir}/silences/{batch_id}")
+        now = session.read.schema(_SILENCE).parquet(f"{out_dir}/silences/{batch_id}")
+        before = _read_or_empty(session, f"{out_dir}/silences/{batch_id - 1}", _SILENCE)
+        both = now.withColumn("new", F.struct("next_flight", "days_flown")).drop("next_flight", "days_flown").join(
+            before.withColumn("old", F.struct("next_flight", "days_flown")).drop("next_flight", "days_flown"), key, "full"
+        )
+        news = F.when(F.col("old").isNull(), "raised").when(F.col("new").isNull(), "withdrawn").otherwise("changed")
+        changed = both.where(~F.col("new").eqNullSafe(F.col("old"))).withColumn("silence", F.coalesce("new", "old"))
+        changed.select(*key, "silence.*", news.alias("news")).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
+        session.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(f"{out_dir}/latest")
+
+    _run(_flight_stream(spark, source, files_per_batch), out_dir, handle)
+    latest = _read_or_empty(spark, f"{out_dir}/latest", "batch long").first()
+    return _read_or_empty(spark, f"{out_dir}/silences/{latest[0] if latest else 'none'}", _SILENCE)
+
+
 # -- registered queries: the flights table read as a stream -----------------------------
 
 
@@ -186,3 +243,8 @@ def windowed_route_counts_watermark(spark: SparkSession, tables_dir: str) -> Dat
     """Daily route counts with a three-day lateness limit, over the flights stream."""
     return stream_daily_route_counts(spark, f"{tables_dir}/flights.parquet*", work_path(spark, "daily-routes"))
 
+
+
+def live_route_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes that fell silent for over 30 days, from the flights table read as a stream."""
+    return stream_route_alerts(spark, f"{tables_dir}/flights.parquet*", work_path(spark, "route-alerts"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rankfit.operators.upsert import read_latest_table, upsert_latest
 from rankfit.sources.flights import current_flights, flight_edges
 from rankfit.streaming.jobs import (
+    stream_route_alerts,
     FLIGHTS_SCHEMA,
     read_route_counts,
     stream_airport_ranks,
@@ -135,3 +136,24 @@ def test_edge_stream_restart_neither_loses_nor_repeats(spark, scratch):
     assert got == [("3", "4"), ("5", "6")]
     quarantined = spark.read.parquet(f"{scratch}/out/quarantine").select("value").collect()
     assert [r.value for r in quarantined] == ["bad"]
+
+
+def test_alerts_are_raised_changed_and_withdrawn_once(spark, scratch):
+    incoming = f"{scratch}/in"
+    day = datetime.date(2031, 1, 1)
+    steps = [
+        [flight(1, 10, 20, 0), (*flight(9, 30, 40, 0)[:1], day + datetime.timedelta(days=60), *flight(9, 30, 40, 0)[2:])],
+        [(*flight(2, 10, 20, 0)[:1], day + datetime.timedelta(days=50), *flight(2, 10, 20, 0)[2:])],
+        [flight(1, 10, 20, 5, cancelled=True)],
+    ]
+    news = []
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, FLIGHTS_SCHEMA).coalesce(1).write.parquet(f"{incoming}/p{i}")
+        found = stream_route_alerts(spark, f"{incoming}/*", f"{scratch}/out")
+        # A restart without new files raises nothing again.
+        stream_route_alerts(spark, f"{incoming}/*", f"{scratch}/out")
+        news.append(as_set(spark.read.parquet(f"{scratch}/out/alerts/batch={i}"), "origin_airport_id", "last_flight", "next_flight", "news"))
+    later = day + datetime.timedelta(days=50)
+    assert news == [[(10, day, None, "raised")], [(10, day, later, "changed")], [(10, day, later, "withdrawn")]]
+    assert len(spark.read.parquet(f"{scratch}/out/alerts").collect()) == 3
+    assert found.isEmpty()
