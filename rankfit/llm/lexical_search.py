@@ -70,12 +70,12 @@ def _term_counts(text: Column | str, vocabulary: dict[bytes, int]) -> Column:
 class ItemSearch:
     """Finds the best documents for a block of items, bucket by bucket.
 
-    ``items`` are ``(numbers of terms, their weights)``, ``least`` the scores that results must
-    reach, 1 at least.
+    ``items`` are ``(numbers of terms, their weights)``.  Results must reach the score ``least``, 1
+    at least, of their item; those that equal it need an id below ``before``.
     """
 
-    def __init__(self, items: list[tuple[np.ndarray, np.ndarray]], least: np.ndarray, n_terms: int, top: int):
-        self.items, self.least, self.n_terms, self.top = [], least.copy(), n_terms, top
+    def __init__(self, items: list[tuple[np.ndarray, np.ndarray]], least: np.ndarray, before: np.ndarray, n_terms: int, top: int):
+        self.items, self.least, self.before, self.n_terms, self.top = [], least.copy(), before.copy(), n_terms, top
         for terms, weights in items:
             order = np.argsort(-weights, kind="stable")
             terms, weights = terms[order], weights[order]
@@ -121,12 +121,12 @@ class ItemSearch:
         return np.add.reduceat(weight_of[terms[entries]] * impacts[entries], ends - sizes)
 
     def _keep(self, i: int, ids: np.ndarray, scores: np.ndarray) -> None:
-        enough = scores >= self.least[i]
+        enough = (scores > self.least[i]) | ((scores == self.least[i]) & (ids < self.before[i]))
         ids, scores = np.append(self.best[i][0], ids[enough]), np.append(self.best[i][1], scores[enough])
         order = np.lexsort((ids, -scores))[: self.top]
         self.best[i] = ids[order], scores[order]
         if len(order) == self.top:
-            self.least[i] = max(self.least[i], scores[order[-1]])
+            self.least[i], self.before[i] = scores[order[-1]], ids[order[-1]]
 
     def results(self) -> Iterator[pa.RecordBatch]:
         for i, (ids, scores) in enumerate(self.best):
@@ -134,9 +134,9 @@ class ItemSearch:
                 yield pa.record_batch([pa.array(np.full(len(ids), i)), pa.array(ids), pa.array(scores)], ["item", "doc_id", "score"])
 
 
-def _search(vectors: DataFrame, items: list, least: np.ndarray, n_terms: int, top: int) -> DataFrame:
+def _search(vectors: DataFrame, *search: object) -> DataFrame:
     """``(item, doc_id, score)``: the best documents of each task for every item."""
-    sent = vectors.sparkSession.sparkContext.broadcast((items, least, n_terms, top))
+    sent = vectors.sparkSession.sparkContext.broadcast(search)
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = ItemSearch(*sent.value)
@@ -205,14 +205,16 @@ def rank_documents(docs: DataFrame, items: DataFrame, top: int = 50, block_chars
             .withColumn("length", F.expr("sqrt(aggregate(impacts, 0D, (sum, x) -> sum + double(x) * x))"))
         )
         border = vectors.agg(F.percentile_approx("length", 1 - FIRST_SHARE)).first()[0] or 0.0
-        least = np.ones(len(names), np.int64)
+        least, before = np.ones(len(names), np.int64), np.full(len(names), np.iinfo(np.int64).max)
         path = work_path(spark, "first-results")
-        _best(_search(vectors.where(F.col("length") >= border), queries, least, len(vocabulary), top), top).write.parquet(path)
+        _best(_search(vectors.where(F.col("length") >= border), queries, least, before, len(vocabulary), top), top).write.parquet(path)
         first = spark.read.parquet(path)
-        for item, score in first.where(F.col("rank") == top).select("item", "score").toLocalIterator():
-            least[item] = score
-        buckets = vectors.where(F.col("length") < border).repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
-        rest = _search(buckets, queries, least, len(vocabulary), top)
+        for item, score, doc in first.where(F.col("rank") == top).select("item", "score", "doc_id").toLocalIterator():
+            least[item], before[item] = score, doc
+        # Copies have vectors of equal length; the id's hash spreads them over tasks.
+        order = [F.desc("length"), F.xxhash64("doc_id")]
+        buckets = vectors.where(F.col("length") < border).repartitionByRange(*order).sortWithinPartitions(F.desc("length"))
+        rest = _search(buckets, queries, least, before, len(vocabulary), top)
         numbers = spark.createDataFrame([(i, name) for i, name in enumerate(names)], f"item long, {schema.split(',')[0]}")
         best = _best(first.drop("rank").unionByName(rest), top).join(F.broadcast(numbers), "item")
         ranked = ranked.unionAll(best.select("item_id", "rank", F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "score"))

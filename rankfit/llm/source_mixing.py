@@ -4,17 +4,14 @@ Every source is to hold its weight's share of the mix, but no more than ``max_ep
 its own size.  What a source cannot take is shared again among the others by weight, until
 none is above its limit (water-filling).  A source that must be repeated 1.4 times is taken
 once whole, and 0.4 of it once more: its documents in the order of a seeded hash until the
-words suffice, of the last one only its first words.  So each source meets its target to the
-word, and every run takes the same documents.
+words suffice, of the last one only as many words as are missing.  So each source meets its
+target to the word, and every run takes the same documents.  The mix itself has whole texts only:
+the last document of a source is taken or left, whichever comes nearer.
 """
 
 from __future__ import annotations
 
-import re
-from itertools import islice
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfit.session import bounded_broadcast, checkpointed
@@ -122,33 +119,20 @@ def mix_sources(
     return clear.unionAll(edge).select("doc_id", "source", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"))
 
 
-def first_words(text: Column | str, count: Column | str) -> Column:
-    """The beginning of a text up to its ``count``-th word."""
-    word = re.compile(r"[^\x20\x09-\x0D]+")
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, counts: pd.Series) -> pd.Series:
-        ends = [next((m.end() for m in islice(word.finditer(t), int(n) - 1, None)), len(t)) if t else None for t, n in zip(texts, counts)]
-        return pd.Series([t if end is None else t[:end] for t, end in zip(texts, ends)], dtype=object)
-
-    return cut(text, count)
-
-
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, all columns kept.
 
     ``mix_copy`` numbers the copies of a document from 0 and replaces a column of that name.
-    Where only a part of a document is taken, its text ends there.  Options are those of
-    `mix_sources`.  Rows that share a ``doc_id`` are told apart by their source and size.
+    Texts stay whole: where only a part of a document is taken, as one of each source may be, it
+    enters the mix once more if that is half of it or more.  Options are those of `mix_sources`.
+    Rows that share a ``doc_id`` are told apart by their source and size.
     """
     taken = mix_sources(docs, **options).where("taken > 0").select(
         F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("size").alias("__size"), F.col("taken").alias("__taken")
     ).groupBy("__id", "__source", "__size").agg(F.max("__taken").alias("__taken"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     same = docs["doc_id"].eqNullSafe(taken["__id"]) & docs["source"].eqNullSafe(taken["__source"]) & (size == taken["__size"])
-    copies = F.explode(F.sequence(F.lit(0), F.ceil(F.col("__taken") / F.col("__size")).cast("int") - 1))
-    rows = docs.join(taken, same).withColumn("mix_copy", copies)
-    words = F.least(F.col("__size"), F.col("__taken") - F.col("mix_copy") * F.col("__size"))
-    part = words < F.col("__size")
-    text = F.when(part, first_words(F.when(part, F.col("text")), words)).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*[c for c in docs.columns if c != "mix_copy"], "mix_copy")
+    times = F.floor(F.col("__taken") / F.col("__size") + 0.5).cast("int")
+    rows = docs.join(taken.withColumn("__times", times).where("__times > 0"), same)
+    copies = F.explode(F.sequence(F.lit(0), F.col("__times") - 1))
+    return rows.withColumn("mix_copy", copies).select(*[c for c in docs.columns if c != "mix_copy"], "mix_copy")

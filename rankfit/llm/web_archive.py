@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfit.operators.skew import join_unique
+from rankfit.session import checkpointed
 
 # First bytes of frames: of one with data, of the one with the dictionary, of a dictionary.
 _FRAME, _DICTIONARY_FRAME, _DICTIONARY = b"\x28\xb5\x2f\xfd", b"\x5d\x2a\x4d\x18", b"\x37\xa4\x30\xec"
@@ -97,12 +98,15 @@ def write_archives(
 
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     pages = pages.select("record_id", "order", "url", payload.alias("payload")).withColumn("sha", F.sha1("payload"))
-    latest = pages.where(F.length("payload") >= least_revisit).groupBy("sha").agg(
+    # Copies are found among digests; the pages themselves are shuffled once, into archives.
+    digests = checkpointed(pages.select("record_id", "order", "sha", F.length("payload").alias("size")))
+    latest = digests.where(F.col("size") >= least_revisit).groupBy("sha").agg(
         F.count("*").alias("copies"), F.max(F.struct("order", "record_id")).alias("latest")
     )
-    linked = join_unique(pages, latest.where("copies > 1").select("sha", "latest"), "sha")
-    earlier = F.when(~F.col("order").eqNullSafe(F.col("latest.order")), F.col("latest.record_id"))
-    size = pages.agg(F.sum(F.length("payload"))).first()[0] or 0
+    linked = join_unique(digests, latest.where("copies > 1").select("sha", "latest"), "sha")
+    earlier = linked.where(F.col("latest").isNotNull() & ~F.col("order").eqNullSafe(F.col("latest.order")))
+    revisits = earlier.select("record_id", "sha", F.col("latest.record_id").alias("refers_to")).distinct()
+    archives = 1 + (digests.agg(F.sum("size")).first()[0] or 0) // archive_bytes
 
     def compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -114,8 +118,9 @@ def write_archives(
                 frame = compressor.compress(_record(batch.slice(i, 1).to_pylist()[0], date))
                 yield pa.record_batch([pa.array([frame])], ["frame"])
 
-    records = linked.select("record_id", "url", "payload", F.when(F.col("latest").isNotNull(), earlier).alias("refers_to"))
-    frames = records.repartition(1 + size // archive_bytes, F.xxhash64("record_id")).mapInArrow(compressed, "frame binary")
+    key = ["record_id", "sha"]
+    records = pages.repartition(archives, *key).join(revisits.repartition(archives, *key).hint("shuffle_hash"), key, "left")
+    frames = records.select("record_id", "url", "payload", "refers_to").mapInArrow(compressed, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", _BETWEEN).text(path)
 
 

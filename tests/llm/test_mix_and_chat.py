@@ -56,8 +56,12 @@ def test_the_mix_holds_what_was_taken(spark):
     got, texts = dict.fromkeys(range(20), 0), {r.doc_id: r.text for r in docs.collect()}
     for row in mix.collect():
         got[row.doc_id] += len(row.text.split())
-        assert texts[row.doc_id].startswith(row.text) and row.size == "x"
-    assert got == taken
+        assert texts[row.doc_id] == row.text and row.size == "x"
+    for doc, words in taken.items():
+        size = len(texts[doc].split())
+        assert got[doc] % size == 0 and abs(got[doc] - words) * 2 <= size
+    # At most one document of each source was taken in part.
+    assert sum(got[doc] != words for doc, words in taken.items()) <= 2
     renamed = source_mixing.mixed_documents(docs.withColumn("mix_copy", F.lit("own")))
     assert renamed.columns == mix.columns and renamed.count() == mix.count()
     none = docs.where(F.lit(False))

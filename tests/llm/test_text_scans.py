@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -120,6 +121,29 @@ def test_odd_pages(page, text):
     assert html_extraction.main_text(page) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<html><head><title>T</title><body><p>Story</p></html>", "Story"),
+    ("<head><title>T</title>Story", "Story"),
+    ("<body><form action=/x><div><article><p>Story</p></article><select><option>1</select></div></form>", "Story"),
+    ("<body><form><p>A long story without an article</p></form><form>Search</form>", "A long story without an article"),
+    ("<div><p>" + "A long story. " * 9 + "</p></div><article>Teaser</article>", "A long story. " * 8 + "A long story.\nTeaser"),
+    ("<article><p class='share price'>Up</p><section id=social-history>Old</section><div class='related-work'>New</div></article>", "Up\nOld\nNew"),
+    ("<article>Story<div class=share><a href=1>Post</a> <a href=2>Mail</a></div></article>", "Story"),
+    ("<div class=\"a\"\">Story</div>", "Story"),
+    ("<div class=links><a>One</a> <a>Two</a> <a>Three</a></div><p>This page has a story that is longer.</p>", "This page has a story that is longer."),
+])
+def test_no_story_is_lost(page, text):
+    assert html_extraction.main_text(page) == text
+
+
+@pytest.mark.parametrize("page", ["<div class=ad-x>" * 100_000 + "deep", "<a " * 100_000, "<a href='" * 50_000 + ">", "<b x=" * 100_000])
+def test_broken_and_deep_pages_take_little_time(page):
+    start = time.perf_counter()
+    html_extraction.page_branches(page)
+    html_extraction.main_text(page)
+    assert time.perf_counter() - start < 20
+
+
 @pytest.mark.parametrize("page", [
     "<div class='layout has-sidebar'><article><p>Long story</p></article><div class=sidebar>Side</div></div>",
     "<article class='post category-social comments-open'><p>Long story</p><div class=share>Tell all</div></article>",

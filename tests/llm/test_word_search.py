@@ -70,7 +70,7 @@ def test_terms_of_a_very_long_text_are_read_in_pieces(monkeypatch):
 
 def test_buckets_below_the_threshold_are_skipped():
     item = (np.array([0, 1]), np.array([3, 4]))
-    search = ls.ItemSearch([item], np.array([1000]), 2, top=1)
+    search = ls.ItemSearch([item], np.array([1000]), np.array([9]), 2, top=1)
     short, long = (np.array([v]) for v in (7.0, 1000.0))
     search.add(np.array([1]), short, np.array([0, 1]), np.array([0]), np.array([7]))
     assert not list(search.results())
