@@ -94,6 +94,16 @@ FORMS = [
     (40, 0.8, "{} licen[sc]e(?: agreement)?"),
     (50, 0.7, "licen[sc]e {}"),
 ]
+# Names that are ordinary words too. They need the word "license" behind them, and a verb before or a version after it.
+ORDINARY = frozenset(("artistic", "python", "php", "ruby", "elastic", "boost"))
+ORDINARY_FORMS = [
+    FORMS[0],
+    (20, 1.0, f"(?:{'|'.join(GIVEN)}) under(?: the)?(?: terms of)?(?: the)? {{}} licen[sc]e"),
+    FORMS[2],
+    (40, 0.8, "{} licen[sc]e(?: version| v)? ?v?[0-9]+(?: [0-9]+)?"),
+]
+# What makes the word before it another thing than a licence to use a work.
+NOT_BEFORE = "(?! (?:plate|plates|holder|holders|number|numbers|fee|fees|exam|exams)(?![^ ]))"
 # Sentences of licence texts and notices that name no licence: label, keyword, priority, strength, pattern.
 SENTENCES = [
     ("mit", "hereby granted", 5, 1.0, "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -116,9 +126,11 @@ def rules() -> list[dict]:
     """All rules: base phrases, licence sentences, and every name in every form."""
     found = [(label, phrase, 0, 1.0, phrase, True) for phrase, label in BASE_PHRASES.items()]
     found += [(*sentence, False) for sentence in SENTENCES]
-    found += [(label, key, rank, strength, form.format(name), False) for rank, strength, form in FORMS for label, key, name in NAMES]
+    for label, key, name in NAMES:
+        forms = ORDINARY_FORMS if label in ORDINARY else FORMS
+        found += [(label, key, rank, strength, form.format(name), False) for rank, strength, form in forms]
     names = ("label", "keyword", "priority", "strength", "pattern", "base")
-    return [dict(zip(names, r)) | {"pattern": f"(?<![^ ])(?:{r[4]})(?![^ ])"} for r in found]
+    return [dict(zip(names, r)) | {"pattern": f"(?<![^ ])(?:{r[4]})(?![^ ]){'' if r[5] else NOT_BEFORE}"} for r in found]
 
 
 def word_row(text: Column | str) -> Column:

@@ -1,11 +1,13 @@
 """Toxicity of texts by a weighted grammar over clauses.
 
-Every word of a clause is an insult, a threatening verb, a person aimed at, a negation, a
-word that reports what others say, or none of these.  Five small finite-state transducers
-read these symbols together: insults emit their weight, threats emit theirs once a person
-follows, and the other three raise or lower what is emitted while they are in force.  So
-"you are an idiot" counts more than "idiot", and "not an idiot" or "they called it trash"
-count less.  A text is judged by its heaviest clause, so that mild ones do not add up in a long text.
+Every word of a clause is one symbol: an insult, a verb that threatens or harms, a person, an
+owner ("your"), the speaker, a negation, a word that reports what others say, or none of these.
+Small finite-state transducers read the symbols, one for each kind that stays in force for some
+words; composed, they are one transducer whose transitions have weights.  Insults emit their
+weight, verbs emit theirs once a person follows, and what is in force raises or lowers it.  So
+"you are an idiot" counts more than "idiot", "hang your coat" threatens nobody, and "not an idiot"
+or "they called it trash" count less.  A text is judged by its heaviest clause, so that mild ones
+do not add up in a long text.
 
 The insults of the list below are a start.  Others, in any language, are learned from
 labelled texts: words or beginnings of words that toxic texts have and clean ones lack.
@@ -34,19 +36,26 @@ PER_LABEL = 2500
 # Most learned candidates that are weighed against each other.
 MOST_TERMS = 3000
 
-INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
+INSULT, THREAT, HARM, PERSON, OWNER, SPEAKER, NEGATION, REPORT = "insult", "threat", "harm", "person", "owner", "speaker", "negation", "report"
 WORDS = {
-    INSULT: "idiot idiots moron morons stupid loser losers scum trash pathetic worthless disgusting clown "
+    INSULT: "idiot idiots moron morons stupid loser losers scum trash garbage pathetic worthless disgusting clown "
     "imbecile dumbass bastard bastards bitch asshole vermin filth retard subhuman",
-    THREAT: "kill hurt stab shoot strangle destroy punch beat burn hang",
-    TARGET: "you your yours yourself he him she her they them their these those u ur",
-    NEGATION: "not never nobody nothing neither nor isn aren wasn weren don doesn didn",
+    THREAT: "kill stab shoot strangle destroy hate",
+    HARM: "hurt punch beat burn hang",
+    PERSON: "you yourself him her them u",
+    OWNER: "your yours he his she they their these those ur",
+    SPEAKER: "i",
+    # Contractions end in a word of their own: won't, can't.
+    NEGATION: "not never nobody nothing neither nor cannot t",
     REPORT: "said says say wrote writes called calls quoted reported claimed alleged according told",
 }
-SEED_WEIGHT, THREAT_WEIGHT = 3.0, 3.0
+SEED_WEIGHT = 3.0
+# What a verb weighs once it is aimed at a person.
+AIMED = {THREAT: 3.0, HARM: 1.2}
 # How many words a symbol stays in force, and what it does to weights meanwhile.
-REACH = {THREAT: 4, TARGET: 5, NEGATION: 3, REPORT: 12}
-GAIN = {TARGET: 1.5, NEGATION: 0.3, REPORT: 0.5}
+REACH = {THREAT: 4, HARM: 4, PERSON: 5, OWNER: 5, SPEAKER: 5, NEGATION: 3, REPORT: 12}
+INSULT_GAIN = {PERSON: 1.5, OWNER: 1.5, NEGATION: 0.3, REPORT: 0.5}
+VERB_GAIN = {SPEAKER: 2.0, NEGATION: 0.3, REPORT: 0.5}
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE_END = re.compile(r"[.!?;:\n]+")
@@ -54,19 +63,53 @@ _STEMS = range(3, 9)
 _REMEMBERED = 300_000
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """States 0 to ``reach``: how many words its kind is still in force.
+
+    ``table[state][symbol]`` is the next state; symbols without an entry lead one state down.
+    """
+
+    kind: str
+    reach: int
+
+    @property
+    def table(self) -> list[dict[str, int]]:
+        # A verb is spent once it has met a person.
+        spent = {PERSON: 0} if self.kind in AIMED else {}
+        return [{self.kind: self.reach} | spent for _ in range(self.reach + 1)]
+
+
+class Composition:
+    """All transducers read together; its states are the tuples of theirs, made when first reached."""
+
+    def __init__(self, parts: list[Transducer]):
+        self.kinds, self.tables = [p.kind for p in parts], [p.table for p in parts]
+        self.start = (0,) * len(parts)
+        self._known: dict[tuple, tuple[tuple[int, ...], float, float]] = {}
+
+    def step(self, state: tuple[int, ...], symbol: str | None) -> tuple[tuple[int, ...], float, float]:
+        """The next state, what the symbol's own weight is multiplied with, and what is emitted besides."""
+        found = self._known.get((state, symbol))
+        if found is None:
+            after = tuple(table[s].get(symbol, max(0, s - 1)) for s, table in zip(state, self.tables))
+            force = [kind for s, kind in zip(state, self.kinds) if s]
+            # Several words for the one aimed at count once.
+            gain = prod(INSULT_GAIN.get(kind, 1.0) for kind in force if kind != OWNER or PERSON not in force)
+            aimed = max((AIMED.get(kind, 0.0) for kind in force), default=0.0) * prod(VERB_GAIN.get(kind, 1.0) for kind in force)
+            found = self._known[state, symbol] = (after, gain if symbol == INSULT else 0.0, aimed if symbol == PERSON else 0.0)
+        return found
+
+
+_GRAMMAR = Composition([Transducer(kind, reach) for kind, reach in REACH.items()])
+
+
 def clause_weight(symbols: list[tuple[str | None, float]]) -> float:
-    """What the transducers emit for a clause, given the symbol and weight of each word."""
-    total, until = 0.0, dict.fromkeys(REACH, -1)
-    for at, (kind, weight) in enumerate(symbols):
-        if kind is None:
-            continue
-        if kind == INSULT or kind == TARGET and until[THREAT] >= at:
-            gain = prod(factor for k, factor in GAIN.items() if until[k] >= at)
-            total += gain * (weight if kind == INSULT else THREAT_WEIGHT)
-        if kind == TARGET:
-            until[THREAT] = -1
-        if kind in REACH:
-            until[kind] = at + REACH[kind]
+    """What the composed transducer emits for a clause, given the symbol and weight of each word."""
+    total, state = 0.0, _GRAMMAR.start
+    for kind, weight in symbols:
+        state, gain, emitted = _GRAMMAR.step(state, kind)
+        total += gain * weight + emitted
     return total
 
 
@@ -95,7 +138,7 @@ class ToxicityGrammar:
         """What the heaviest clause of a text weighs."""
         lowered = (text or "").lower()
         words = set(_WORD.findall(lowered))
-        telling = [w for w in words if self.symbol(w)[0] in (INSULT, THREAT)]
+        telling = [w for w in words if self.symbol(w)[0] in (INSULT, *AIMED)]
         if not telling:
             return 0.0
         clauses = (c for c in _CLAUSE_END.split(lowered) if any(w in c for w in telling))

@@ -1,5 +1,6 @@
 """Language, quality and toxicity: held-out accuracy on small texts made up for the tests."""
 
+import math
 import random
 
 import numpy as np
@@ -107,3 +108,39 @@ def test_toxicity_without_labels_or_texts(spark, labels):
     rows = sorted(tuple(r) for r in toxicity.score_toxicity(docs, docs, none).collect())
     assert [r[2] for r in rows] == [0, 0, 1, 1] and rows[2] == rows[3]
     assert toxicity.score_toxicity(docs.where(F.lit(False)), docs, none).count() == 0
+
+
+def plain_weight(symbols):
+    """A clause's weight from the distances between its words, by the grammar's own tables."""
+
+    def in_force(at, kind):
+        back = [k for k in range(max(0, at - toxicity.REACH[kind]), at) if symbols[k][0] == kind]
+        return bool(back) and not (kind in toxicity.AIMED and any(s == toxicity.PERSON for s, _ in symbols[back[-1] + 1 : at]))
+
+    total = 0.0
+    for at, (kind, weight) in enumerate(symbols):
+        force = {k for k in toxicity.REACH if in_force(at, k)}
+        if kind == toxicity.INSULT:
+            counted = force - {toxicity.OWNER} if toxicity.PERSON in force else force
+            total += weight * math.prod(toxicity.INSULT_GAIN.get(k, 1) for k in counted)
+        if kind == toxicity.PERSON and force & set(toxicity.AIMED):
+            total += max(toxicity.AIMED.get(k, 0) for k in force) * math.prod(toxicity.VERB_GAIN.get(k, 1) for k in force)
+    return total
+
+
+def test_composed_transducers_equal_a_plain_walk():
+    rng = random.Random(8)
+    kinds = [toxicity.INSULT, *toxicity.REACH, None, None, None]
+    for _ in range(3000):
+        symbols = [(rng.choice(kinds), 3.0) for _ in range(rng.randint(0, 16))]
+        assert toxicity.clause_weight(symbols) == pytest.approx(plain_weight(symbols))
+
+
+# Sentences made up for this test.
+@pytest.mark.parametrize("text,toxic", [
+    ("Hang your coat by the door.", False), ("The frost will hurt them.", False), ("They beat them three to one.", False),
+    ("She won't hurt you.", False), ("You are garbage.", True), ("I hate you and I hope you die.", True), ("I will kill you", True),
+])
+@pytest.mark.parametrize("cut", [2.0, 3.0])
+def test_verbs_threaten_only_persons(text, toxic, cut):
+    assert (toxicity.ToxicityGrammar(cut=cut).score(text) >= 0.5) == toxic

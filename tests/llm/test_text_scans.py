@@ -39,7 +39,7 @@ def test_longer_and_better_rules_win(spark):
 
 def sentence(pattern, choice):
     """The words of a rule's pattern: optional ones left out, of others the ``choice``-th or the last."""
-    pattern = pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])")
+    pattern = pattern.removeprefix("(?<![^ ])").removesuffix(license_scan.NOT_BEFORE).removesuffix("(?![^ ])")
     pick = lambda m: "" if m[2] else (options := m[1].split("|"))[min(choice, len(options) - 1)]
     while "(?:" in pattern:
         pattern = re.sub(r"\(\?:([^()]*)\)([?*]?)", pick, pattern)
@@ -173,3 +173,12 @@ def test_one_changed_word_hides_no_item():
     for i, words in items:
         words[rng.randrange(50)] = "changed"
         assert i in {m[0] for m in index.find(" ".join(words))}
+
+
+def test_ordinary_words_are_no_licences(spark):
+    # Sentences made up for this test.
+    harmless = ["The album was released under Ruby Records", "Tickets are available under PHP 500", "See the python license plate", "She has artistic license"]
+    named = {"Released under the PHP License": "php", "Artistic License 2.0": "artistic", "licensed under the Boost Software License": "boost"}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*harmless, *named])], "doc_id long, text string")
+    labels = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert [labels[i] for i in range(len(labels))] == [""] * len(harmless) + list(named.values())
