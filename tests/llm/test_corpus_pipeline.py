@@ -7,7 +7,7 @@ from rankfit.llm import jobs
 from rankfit.session import table
 
 JOBS = [f for f in vars(jobs).values() if callable(f) and getattr(f, "__module__", "") == jobs.__name__ and not f.__name__.startswith("_")]
-KEYS = {"near_embeddings": "embeddings", "chat_perspectives": "conversations", "page_texts": "pages", "benchmark_passages": None}
+KEYS = {"near_embeddings": "embeddings", "chat_perspectives": "conversations", "page_texts": "pages", "page_archives": "pages", "benchmark_passages": None, "benchmark_sources": None}
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
