@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfit.operators import graph
+from rankfit.operators.communities import communities
 from rankfit.operators.logistic import fit_categories
 from rankfit.operators.pagerank import ROUNDS, pagerank
 from rankfit.operators.shortest_paths import shortest_paths
@@ -208,6 +209,12 @@ def route_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trend.withColumnsRenamed({"src": "origin_airport_id", "dst": "dest_airport_id"})
 
 
+def route_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Natural regions of airports: much traffic within them, little between them."""
+    regions = communities(flight_edges(_current(spark, tables_dir)))
+    return regions.select(F.col("node").alias("airport_id"), "community")
+
+
 def shortest_route_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shortest way between any two airports, changes included, and its number of flights."""
     routes = flight_edges(_current(spark, tables_dir), "distance").where("distance > 0 AND distance < double('Infinity')")

@@ -70,6 +70,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a table in the shared checkpoint folder and read again.
+
+    For loops that join their state with itself.  A checkpoint keeps the size estimate of the plan
+    that made it, a product over all joins so far, whose digits multiply from round to round until
+    planning takes longer than the work.  A written table has its true size.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
     """Return ``(side, rows)``: ``df`` marked for broadcast only if it has at most
     ``max_rows`` rows, otherwise ``df`` unchanged so the planner shuffles it.
