@@ -34,7 +34,6 @@ import uuid
 from decimal import Decimal
 from itertools import count
 from collections.abc import Callable, Sequence
-from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -68,29 +67,18 @@ ROWS_PER_PARTITION = 2_000_000
 HOT_SOURCE_MIN_EDGES = 100_000
 
 
-@contextmanager
-def loop_settings(spark: SparkSession, partitions: int):
-    """Session settings for the round loop, restored afterwards.
+def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session for the round loop, so that the caller's settings stay as they are.
 
-    The loop's physical plan is fixed by design (cached, pre-partitioned edges; a join
-    without exchange; a partial then final aggregation), so adaptive re-planning only
-    adds latency per round.  The shuffle width is sized from the edge count.
+    It shares the caller's executors and cached tables.  The loop's physical plan is fixed by
+    design (cached, pre-partitioned edges; a join without exchange; a partial then final
+    aggregation), so adaptive re-planning would only add latency to each round.  The shuffle
+    width is sized from the edge count.
     """
-    wanted = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
-    }
-    saved = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in saved.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    loop = spark.newSession()
+    loop.conf.set("spark.sql.adaptive.enabled", "false")
+    loop.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return loop
 
 
 class PageRankPlan:
@@ -153,6 +141,7 @@ class PageRankPlan:
         self.hot_sources: DataFrame | None = None
         if strategy == "partitioned":
             self._split_hot_sources(weighted)
+        self.loop = loop_session(self.spark, self.partitions)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -164,36 +153,37 @@ class PageRankPlan:
         hot = self._keep(
             weighted.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold).select(*self.keys)
         )
+        others = weighted
         hot_count = hot.count()  # at most edge_rows / threshold <= partitions rows
         if hot_count:
             self.hot_sources = F.broadcast(hot)
             self.hot_edges = self._keep(weighted.join(self.hot_sources, self.keys, "left_semi"))
             self.hot_edges.count()
-            weighted = weighted.join(self.hot_sources, self.keys, "left_anti")
+            others = weighted.join(self.hot_sources, self.keys, "left_anti")
         # Co-locate each remaining source's edges with its rank: the per-round join
         # then needs no exchange on either side.
-        spread = self._keep(weighted.repartition(self.partitions, *self.keys))
+        spread = self._keep(others.repartition(self.partitions, *self.keys))
         spread.count()
         weighted.unpersist()
         self.edges = spread
 
     def seed(self) -> DataFrame:
-        seeds = initial_ranks(self.edges, self.graph_cols)
+        views = self._views()
+        seeds = initial_ranks(self.loop.table(views["edges"]), self.graph_cols)
         if self.hot_edges is not None:
-            seeds = seeds.unionByName(initial_ranks(self.hot_edges, self.graph_cols))
+            seeds = seeds.unionByName(initial_ranks(self.loop.table(views["hot"]), self.graph_cols))
         return seeds
 
     def _views(self) -> dict[str, str]:
-        """Temporary view names of the prepared edges, registered once per plan."""
+        """Views of the prepared edges that the loop's session can see, registered once per plan."""
         if not hasattr(self, "_view_names"):
             tag = uuid.uuid4().hex[:12]
-            self._view_names = {"edges": f"rankfit_edges_{tag}"}
-            self.edges.createOrReplaceTempView(self._view_names["edges"])
+            shared = {"edges": self.edges}
             if self.hot_edges is not None:
-                self._view_names["hot"] = f"rankfit_hot_edges_{tag}"
-                self._view_names["hot_sources"] = f"rankfit_hot_sources_{tag}"
-                self.hot_edges.createOrReplaceTempView(self._view_names["hot"])
-                self.hot_sources.createOrReplaceTempView(self._view_names["hot_sources"])
+                shared |= {"hot": self.hot_edges, "hot_sources": self.hot_sources}
+            for name, df in shared.items():
+                df.createGlobalTempView(f"rankfit_{name}_{tag}")
+            self._view_names = {name: f"global_temp.rankfit_{name}_{tag}" for name in shared}
         return self._view_names
 
     def step(self, ranks: DataFrame) -> DataFrame:
@@ -230,16 +220,22 @@ class PageRankPlan:
             f"FROM ({body}) c GROUP BY {keys}dst"
         )
         try:
-            return self.spark.sql(sql)
+            return self.loop.sql(sql)
         finally:
-            self.spark.catalog.dropTempView(prev)
+            self.loop.catalog.dropTempView(prev)
 
-    def settings(self):
-        return loop_settings(self.spark, self.partitions)
+    def result(self, ranks: DataFrame) -> DataFrame:
+        """Materialised ranks of the loop as a DataFrame of the caller's session."""
+        name = f"rankfit_result_{uuid.uuid4().hex[:12]}"
+        ranks.createGlobalTempView(name)
+        try:
+            return self.spark.table(f"global_temp.{name}")
+        finally:
+            self.spark.catalog.dropGlobalTempView(name)
 
     def release(self) -> None:
         for name in getattr(self, "_view_names", {}).values():
-            self.spark.catalog.dropTempView(name)
+            self.spark.catalog.dropGlobalTempView(name.removeprefix("global_temp."))
         for df in self._cached:
             df.unpersist()
 
@@ -296,12 +292,11 @@ def pagerank(
         raise ValueError("iterations must be at least 1")
     plan = PageRankPlan(edges, graph_cols, damping, strategy, broadcast_max_nodes, num_partitions, size_col)
     try:
-        with plan.settings():
-            ranks = plan.seed()
-            if on_round is not None:
-                ranks = checkpointed(ranks)
-                on_round(0, ranks)
-            return run_rounds(plan, ranks, 0, iterations, checkpoint_every, on_round)
+        ranks = plan.seed()
+        if on_round is not None:
+            ranks = checkpointed(ranks)
+            on_round(0, ranks)
+        return plan.result(run_rounds(plan, ranks, 0, iterations, checkpoint_every, on_round))
     finally:
         plan.release()
 
@@ -342,8 +337,8 @@ def pagerank_until_converged(
         raise ValueError("damping must be at least 0 and below 1")
     plan = PageRankPlan(edges, (), damping, strategy)
     try:
-        with plan.settings():
-            return _converge(plan, tolerance)
+        ranks, rounds = _converge(plan, tolerance)
+        return plan.result(ranks), rounds
     finally:
         plan.release()
 

@@ -1,6 +1,8 @@
 """Physical plan checks: no Python in the hot paths, no edge shuffle per round, and
 broadcasts only where the plan says so."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import functions as F
 
 import rankfit.operators.pagerank as pr
@@ -33,9 +35,8 @@ def graph(spark):
 def test_partitioned_round_shuffles_only_contributions(spark):
     plan = pr.PageRankPlan(graph(spark), num_partitions=4)
     try:
-        with plan.settings():
-            ranks = pr.checkpointed(plan.seed())
-            text = plan_text(plan.step(plan.step(ranks)))
+        ranks = pr.checkpointed(plan.seed())
+        text = plan_text(plan.step(plan.step(ranks)))
     finally:
         plan.release()
     # Two rounds: one exchange per round for the contributions, none for the cached edges.
@@ -48,8 +49,7 @@ def test_broadcast_plan_broadcasts_the_ranks(spark):
     plan = pr.PageRankPlan(graph(spark), strategy="broadcast")
     try:
         assert plan.strategy == "broadcast"
-        with plan.settings():
-            text = plan_text(plan.step(pr.checkpointed(plan.seed())))
+        text = plan_text(plan.step(pr.checkpointed(plan.seed())))
     finally:
         plan.release()
     assert "BroadcastHashJoin" in text
@@ -63,6 +63,21 @@ def test_broadcast_falls_back_when_nodes_exceed_the_bound(spark):
         plan.release()
 
 
+def test_rankings_at_once_leave_the_settings_alone(spark):
+    edges, seen = graph(spark), []
+    names = ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
+    before = [spark.conf.get(n) for n in names]
+
+    def note(_, ranks):
+        seen.append([spark.conf.get(n) for n in names])
+
+    with ThreadPoolExecutor(2) as pool:
+        first, second = pool.map(lambda n: pr.pagerank(edges, n, on_round=note), [3, 4])
+    assert seen == [before] * 9
+    # Both results belong to the caller's session and join with its tables.
+    assert first.join(second, "node").join(edges.select("src").distinct(), F.col("node") == F.col("src")).count() == 50
+
+
 def test_vector_and_gradient_expressions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([([1.0, 2.0], [3.0, 4.0])], "a array<double>, b array<double>")
     text = plan_text(df.select(V.vector_dot("a", "b"), V.vector_range(F.lit(0.0), F.lit(3.0), F.lit(1.0))))
