@@ -1,6 +1,7 @@
 import random
 
 from rankfit.operators.components import connected_components
+from rankfit.plans import links
 
 
 def brute_force(edges):
@@ -42,3 +43,10 @@ def test_random_graph_with_repeats_loops_and_nulls(spark):
 def test_text_nodes_and_no_edges(spark):
     assert components(spark, [("b", "a"), ("c", "b")], "string") == {"a": "a", "b": "a", "c": "a"}
     assert components(spark, []) == {}
+
+
+def test_islands_of_pages_with_and_without_links(spark, scratch):
+    lists = [("b", ["a", None]), ("c", ["b", "b"]), ("e", ["e"]), ("f", None), ("g", []), ("x", ["y"])]
+    spark.createDataFrame(lists, "src string, neighbors array<string>").write.parquet(f"{scratch}/link_lists.parquet")
+    found = {tuple(r) for r in links.link_graph_components(spark, scratch).collect()}
+    assert found == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("e", "e", 1), ("f", "f", 1), ("g", "g", 1), ("x", "x", 2), ("y", "x", 2)}
