@@ -97,7 +97,8 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 2, crowded: int =
     some_full = bool(full.take(1))
 
     a, b = (index.join(full, ["slot", "key"], "left_anti") if some_full else index for _ in range(2))
-    a, b = a.alias("a"), b.alias("b")
+    # Spark's size estimate leaves out that every fingerprint is listed many times, so a broadcast is ruled out.
+    a, b = a.alias("a").hint("merge"), b.alias("b")
     differing = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     # Segments that agree in every bit share all their keys; only the first one counts.
     firsts = [i for i, first in enumerate(first_of_segment) if first]
