@@ -121,7 +121,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 2, crowded: int =
         "fp", "slot", F.col("fp").bitwiseAND(F.col("mask")).alias("key")
     )
     centre = near.groupBy("slot", "key").agg(F.min("fp").alias("src"), F.max("fp").alias("last"))
-    stars = near.join(centre.where("src < last"), ["slot", "key"]).where("src < fp")
+    stars = near.hint("merge").join(centre.where("src < last"), ["slot", "key"]).where("src < fp")
     return pairs.unionAll(stars.select("src", F.col("fp").alias("dst")).distinct())
 
 

@@ -108,7 +108,8 @@ def test_empty_table(spark):
 def test_the_index_of_fingerprints_is_never_broadcast(spark):
     few = sd.checkpointed(spark.range(50).select(F.xxhash64("id").alias("fp")))
     # Broadcasts are decided by estimated size, which is small here and leaves out how often each one is listed.
-    found = sd.near_fingerprints(few)
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin [slot" in plan
-    assert not [line for line in plan.splitlines() if "BroadcastHashJoin [slot" in line and "Inner" in line]
+    for crowded in (500, 0):
+        found = sd.near_fingerprints(few, crowded=crowded)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [slot" in plan
+        assert not [line for line in plan.splitlines() if "BroadcastHashJoin [slot" in line and "Inner" in line]
