@@ -131,7 +131,8 @@ def near_words(words: DataFrame) -> DataFrame:
     n_parts = F.coalesce("parts", F.lit(1))
     pivots = pivots.join(parts, key, "left").withColumn("part", F.pmod(F.xxhash64("word"), n_parts).cast("int")).drop("parts")
     looked_up = looked_up.join(parts, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))).drop("parts")
-    a, b = looked_up.alias("a"), pivots.alias("b")
+    # Spark's size estimate leaves out that every word is listed many times, so a broadcast is ruled out.
+    a, b = looked_up.alias("a").hint("merge"), pivots.alias("b")
     same_key = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (*key, "part")]
     near = (F.col("a.last") >= F.col("b.last")) & (F.levenshtein("a.word", "b.word", 1) == 1)
     found = a.join(b, [*same_key, near]).select(

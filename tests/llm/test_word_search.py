@@ -141,3 +141,13 @@ def test_pivots_are_the_cheapest_disjoint_pairs():
         cost = dict(zip(places, costs))
         assert chosen[1] - chosen[0] >= 2
         assert sum(cost[p] for p in chosen) == min(cost[a] + cost[b] for a in places for b in places if b - a >= 2)
+
+
+def test_the_index_of_words_is_never_broadcast(spark):
+    words = spark.sql("SELECT * FROM VALUES ('lantern', 9L), ('lanterm', 1L), ('harbour', 7L) AS words(word, n)")
+    found = sv.near_words(words)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Only the few crowded keys may be broadcast, in left joins.
+    assert "SortMergeJoin [pair" in plan
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin [pair" in line and "Inner" in line]
+    assert {tuple(r) for r in found.collect()} == {("lantern", "lanterm", 1), ("lanterm", "lantern", 9)}
