@@ -26,6 +26,10 @@ Nodes that are texts are replaced by 64-bit numbers before the loop and named ag
 it: a round then joins, groups and shuffles 16 bytes for each contribution, whatever the
 length of the ids.
 
+A single graph of text nodes runs in blocks of links instead (``link_blocks``), where a round
+shuffles 8 bytes for each node that a block links to.  Graphs with a source too large for a
+block, weighted edges or grouping columns take the plans above.
+
 The loop cuts its lineage with reliable checkpoints every ``checkpoint_every`` rounds,
 so the plan does not grow with the number of rounds and an executor loss costs at most
 that many rounds of recomputation.
@@ -45,7 +49,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rankfit.operators.graph import NodeNumbers, weighted_edges
-from rankfit.session import DEFAULT_BROADCAST_MAX_ROWS, checkpointed
+from rankfit.operators.link_blocks import LinkBlocks
+from rankfit.session import DEFAULT_BROADCAST_MAX_ROWS, checkpointed, loop_session
 
 DAMPING = 0.85
 ROUNDS = 50
@@ -72,20 +77,6 @@ ROWS_PER_PARTITION = 1_000_000
 HOT_SOURCE_MIN_EDGES = 100_000
 
 
-def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
-    """A session for the round loop, so that the caller's settings stay as they are.
-
-    It shares the caller's executors and cached tables.  The loop's physical plan is fixed by
-    design (cached, pre-partitioned edges; a join without exchange; a partial then final
-    aggregation), so adaptive re-planning would only add latency to each round.  The shuffle
-    width is sized from the edge count.
-    """
-    loop = spark.newSession()
-    loop.conf.set("spark.sql.adaptive.enabled", "false")
-    loop.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    return loop
-
-
 class PageRankPlan:
     """The prepared edges of one PageRank run and the round function over them.
 
@@ -283,6 +274,30 @@ def run_rounds(
     return ranks
 
 
+@contextmanager
+def blocked(edges: DataFrame, damping: float, strategy: str = "auto", size_col: str | None = None) -> Iterator[tuple[LinkBlocks, NodeNumbers] | None]:
+    """The links of a single graph of text nodes in blocks, or None where they don't suit the run."""
+    texts = edges.schema["src"].dataType == edges.schema["dst"].dataType == StringType()
+    if not texts or strategy == "broadcast" or size_col is not None or not 0 <= damping < 1:
+        yield None
+        return
+    numbers = NodeNumbers(edges)
+    links = None
+    try:
+        links = LinkBlocks(numbers.edges, float(damping), float(Decimal(1) - Decimal(repr(float(damping)))))
+        numbers.release_edges()
+        yield (links, numbers) if links.fits else None
+    finally:
+        if links:
+            links.release()
+        numbers.release()
+
+
+def _named_blocks(links: LinkBlocks, numbers: NodeNumbers, ranks: DataFrame) -> DataFrame:
+    """Ranks by block as a materialised table of the caller's session, with the nodes' own ids."""
+    return checkpointed(numbers.named(links.ranked(ranks)))
+
+
 @contextmanager
 def prepared(
     edges: DataFrame,
@@ -344,6 +359,17 @@ def pagerank(
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
+    if checkpoint_every < 1:
+        raise ValueError("checkpoint_every must be at least 1")
+    if not graph_cols and on_round is None and num_partitions is None:
+        with blocked(edges, damping, strategy, size_col) as found:
+            if found:
+                links, numbers = found
+                ranks = links.first()
+                for k in range(0, iterations, checkpoint_every):
+                    rounds = min(checkpoint_every, iterations - k)
+                    ranks = links.advance(ranks, rounds, read=k + rounds == iterations)
+                return _named_blocks(links, numbers, ranks)
     with prepared(edges, graph_cols, damping, strategy, broadcast_max_nodes, num_partitions, size_col) as (plan, numbers):
         ranks, see = plan.seed(), None
         if on_round is not None:
@@ -372,6 +398,15 @@ def round_summaries(
         r = ranks.agg(F.count(F.lit(1)), F.sum("rank"), F.max("rank")).first()
         rows.append((k, int(r[0]), r[1], r[2]))
 
+    with blocked(edges, damping, strategy) as found:
+        if found:
+            links, numbers = found
+            ranks = links.first()
+            summarise(0, links.ranked(ranks))
+            for k in range(1, iterations + 1):
+                ranks = links.advance(ranks, 1)
+                summarise(k, links.ranked(ranks))
+            return _named_blocks(links, numbers, ranks), rows
     with prepared(edges, (), damping, strategy) as (plan, numbers):
         ranks = checkpointed(plan.seed())
         summarise(0, ranks)
@@ -393,6 +428,11 @@ def pagerank_until_converged(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
+    with blocked(edges, damping, strategy) as found:
+        if found:
+            links, numbers = found
+            ranks, rounds = _settle(links.first(), tolerance, lambda ranks, rounds: _advanced(links, ranks, rounds))
+            return _named_blocks(links, numbers, ranks), rounds
     with prepared(edges, (), damping, strategy) as (plan, numbers):
         ranks, rounds = _converge(plan, tolerance)
         return _final(plan, numbers, ranks), rounds
@@ -413,24 +453,38 @@ def _change(old: DataFrame, new: DataFrame) -> float:
     return both.agg(F.max(F.when(lone, F.lit(float("inf"))).otherwise(moved))).first()[0] or 0.0
 
 
+def _advanced(links: LinkBlocks, ranks: DataFrame, rounds: int) -> tuple[DataFrame, float]:
+    ranks = links.advance(ranks, rounds)
+    return ranks, ranks.agg(F.max("change")).first()[0] or 0.0
+
+
 def _converge(plan: PageRankPlan, tolerance: float) -> tuple[DataFrame, int]:
+    def advance(ranks: DataFrame, rounds: int) -> tuple[DataFrame, float]:
+        before = run_rounds(plan, ranks, 0, rounds - 1, ROUNDS_PER_LOOK)
+        after = checkpointed(plan.step(before))
+        return after, _change(before, after)
+
+    return _settle(checkpointed(plan.seed()), tolerance, advance)
+
+
+def _settle(
+    start: DataFrame, tolerance: float, advance: Callable[[DataFrame, int], tuple[DataFrame, float]]
+) -> tuple[DataFrame, int]:
     """The ranks of the first round that changes none by more than ``tolerance``, and its number.
 
+    ``advance(ranks, rounds)`` gives the ranks so many rounds later and the change of the last one.
     The largest relative change never grows from one round to the next, as a rank is a constant
     plus a weighted sum of earlier ones.  So it is enough to look at every few rounds, and to go
     through the last few one by one once the ranks have settled.
     """
-    start, done = checkpointed(plan.seed()), 0
+    done = 0
     while True:
-        last = done + ROUNDS_PER_LOOK
-        before = run_rounds(plan, start, done, last - 1, ROUNDS_PER_LOOK)
-        ranks = checkpointed(plan.step(before))
-        if _change(before, ranks) <= tolerance:
+        ranks, change = advance(start, ROUNDS_PER_LOOK)
+        if change <= tolerance:
             break
-        start, done = ranks, last
-    for k in range(done + 1, last):
-        new = checkpointed(plan.step(start))
-        if _change(start, new) <= tolerance:
-            return new, k
-        start = new
-    return ranks, last
+        start, done = ranks, done + ROUNDS_PER_LOOK
+    for k in range(done + 1, done + ROUNDS_PER_LOOK):
+        start, change = advance(start, 1)
+        if change <= tolerance:
+            return start, k
+    return ranks, done + ROUNDS_PER_LOOK
