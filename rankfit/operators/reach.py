@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,15 @@ def estimate_reach(edges: DataFrame, nodes: DataFrame, hops: int = 3, power: int
     return sketches.select(F.col("src").alias("node"), F.hll_sketch_estimate("sketch").alias("reach"))
 
 
+EDGES_PER_PARTITION = 500_000
+
+
+def _kept_by(end: str, edges: DataFrame) -> DataFrame:
+    """The edges cached in partitions by one end, so that a join on it moves only what it brings to them."""
+    partitions = max(2, math.ceil(edges.count() / EDGES_PER_PARTITION))
+    return edges.repartition(partitions, end).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _trimmed(edges: DataFrame) -> DataFrame:
     """The edges that may lie on a cycle: others begin at a node nothing leads to, or end at a dead end."""
     left = edges.count()
@@ -66,11 +78,13 @@ def _leading_back(edges: DataFrame, colours: DataFrame) -> DataFrame:
 
     Both ends of ``edges`` have the same colour.
     """
+    edges = _kept_by("dst", edges)
     found = checkpointed(colours.where(F.col("node") == F.col("colour")).withColumn("fresh", F.lit(True)))
     while not found.where("fresh").isEmpty():
         before = edges.join(found.where("fresh").select(F.col("node").alias("dst"), "colour"), "dst")
         more = before.select(F.col("src").alias("node"), "colour").distinct().join(found, "node", "left_anti")
         found = checkpointed(found.withColumn("fresh", F.lit(False)).unionByName(more.withColumn("fresh", F.lit(True))))
+    edges.unpersist()
     return found.select("node", "colour")
 
 
@@ -89,10 +103,12 @@ def strong_components(edges: DataFrame) -> DataFrame:
         left = _trimmed(left)
         if left.isEmpty():
             break
+        left = _kept_by("src", left)
         colours = _colours(left)
         ends = [colours.select(F.col("node").alias(end), F.col("colour").alias(f"{end}_colour")) for end in ("src", "dst")]
         within = left.join(ends[0], "src").join(ends[1], "dst").where("src_colour = dst_colour")
-        left = checkpointed(within.select("src", "dst"))
+        before, left = left, checkpointed(within.select("src", "dst"))
+        before.unpersist()
         back = checkpointed(_leading_back(left, colours))
         found.append(back.select("node", F.col("colour").alias("component")))
         for end in ("src", "dst"):

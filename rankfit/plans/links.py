@@ -195,7 +195,7 @@ def link_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of pages in which rank can circulate for ever; rank never leaves those that are traps."""
-    edges = _edges(spark, tables_dir).distinct()
+    edges = checkpointed(_edges(spark, tables_dir).distinct())
     members = checkpointed(strong_components(edges))
     target = members.select(F.col("node").alias("dst"), F.col("component").alias("target"))
     leaving = edges.join(members, F.col("src") == F.col("node")).join(target, "dst", "left").where(~F.col("target").eqNullSafe(F.col("component")))

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import functions as F
 
 import rankfit.operators.pagerank as pr
+import rankfit.operators.reach as reach
 from rankfit.functions import vectors as V
 from rankfit.operators import regression as R
 from rankfit.operators.graph import edges_from_adjacency
@@ -45,6 +46,29 @@ def test_partitioned_round_shuffles_only_contributions(spark):
     assert "PythonUDF" not in text and "ArrowEval" not in text
 
 
+def test_colouring_moves_colours_to_the_edges_kept_by_their_source(spark, monkeypatch):
+    joins = []
+
+    def seen(df):
+        if "told" in str(df._jdf.queryExecution().analyzed().toString()):
+            session = df.sparkSession
+            session.conf.set("spark.sql.adaptive.enabled", "false")
+            try:
+                joins.append(plan_text(df.select("*")))
+            finally:
+                session.conf.set("spark.sql.adaptive.enabled", "true")
+        return pr.checkpointed(df)
+
+    monkeypatch.setattr(reach, "checkpointed", seen)
+    reach.strong_components(graph(spark)).collect()
+    # Links come from the cache and go straight into the join, without an exchange on their way.
+    assert joins and all("InMemoryTableScan" in text for text in joins)
+    for text in joins:
+        lines = text.split("\n")
+        above = lines[lines.index(next(line for line in lines if "InMemoryTableScan" in line)) - 2 :][:2]
+        assert not any("Exchange" in line for line in above), text
+
+
 def test_broadcast_plan_broadcasts_the_ranks(spark):
     plan = pr.PageRankPlan(graph(spark), strategy="broadcast")
     try:
