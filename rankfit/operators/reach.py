@@ -8,6 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankfit.operators.graph import node_hash
+from rankfit.operators.reach_blocks import reach_of_sources
 from rankfit.operators.skew import join_unique
 from rankfit.session import checkpointed
 
@@ -19,8 +21,17 @@ def estimate_reach(edges: DataFrame, nodes: DataFrame, hops: int = 3, power: int
     """``(node, reach)``: about how many nodes lie at most ``hops`` edges away, itself included.
 
     Each node keeps a distinct-count sketch; one round per hop merges those of the nodes it
-    points to.  Sketches have a fixed size, so no node's reach is ever listed.
+    points to.  Sketches have a fixed size, so no node's reach is ever listed.  They travel between
+    blocks of nodes, or along every edge if a node has too many edges for a block.
     """
+    found = reach_of_sources(edges, hops, power)
+    if found is None:
+        return _reach_by_edge(edges, nodes, hops, power)
+    numbered = nodes.select("node").distinct().withColumn("number", node_hash(0, "node"))
+    return numbered.join(found, "number", "left").select("node", F.coalesce("reach", F.lit(1)).cast("long").alias("reach"))
+
+
+def _reach_by_edge(edges: DataFrame, nodes: DataFrame, hops: int, power: int) -> DataFrame:
     own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
     steps = checkpointed(edges.select("src", "dst").unionByName(own).distinct())
     sketches = steps.groupBy("src").agg(F.hll_sketch_agg("dst", power).alias("sketch"))
