@@ -20,6 +20,16 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.shiftright(mixed, 20)), F.bit_xor(mixed)).first())
 
 
+def _closer(stars: DataFrame) -> DataFrame:
+    """One round: links ``(hi, lo)`` of the same components, with ``lo`` nearer to the smallest node."""
+    least = stars.groupBy("hi").agg(F.min("lo").alias("least"))
+    larger = stars.join(least.withColumnRenamed("hi", "lo"), "lo", "left").select("hi", F.coalesce("least", "lo").alias("lo"))
+    root = larger.groupBy("hi").agg(F.min("lo").alias("root"))
+    # Both ends of a link go to the root.  A union of two selections would run the joins once for each.
+    joined = larger.join(root, "hi").select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("root").alias("lo"))
+    return joined.where(F.col("hi") != F.col("lo")).distinct()
+
+
 def connected_components(edges: DataFrame, left: str = "src", right: str = "dst") -> DataFrame:
     """``(node, component)`` for every node that has an edge to another node.
 
@@ -33,23 +43,7 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
     )
     before = _state(stars)
     while before[0]:
-        both = stars.select(F.col("hi").alias("node"), F.col("lo").alias("other")).unionAll(
-            stars.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
-        )
-        least = both.groupBy("node").agg(F.min("other").alias("least"))
-        larger = (
-            both.where(F.col("other") > F.col("node"))
-            .join(least, "node")
-            .select(F.col("other").alias("hi"), F.least("node", "least").alias("lo"))
-            .distinct()
-        )
-        root = larger.groupBy("hi").agg(F.min("lo").alias("root"))
-        joined = larger.join(root, "hi")
-        stars = checkpointed(
-            joined.select("hi", F.col("root").alias("lo"))
-            .unionAll(joined.where(F.col("lo") != F.col("root")).select(F.col("lo").alias("hi"), F.col("root").alias("lo")))
-            .distinct()
-        )
+        stars = checkpointed(_closer(stars))
         after = _state(stars)
         if after == before:
             break

@@ -188,9 +188,12 @@ def link_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     island and the island's number of pages."""
     lists = table(spark, tables_dir, "link_lists")
     linked = connected_components(link_edges(lists))
-    nodes = link_nodes(lists).select("node").join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
-    return nodes.join(sizes, "component").select("node", "component", "size")
+    sizes = linked.groupBy("component").agg(F.count("*").alias("size"))
+    nodes = link_nodes(lists).select("node").where(F.col("node").isNotNull())
+    # A page without links to others is an island of its own.
+    return nodes.join(linked.join(sizes, "component"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+    )
 
 
 def link_strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
+import re
 
-from rankfit.operators.components import connected_components
+from rankfit.operators.components import _closer, connected_components
 from rankfit.plans import links
 
 
@@ -46,7 +47,21 @@ def test_text_nodes_and_no_edges(spark):
 
 
 def test_islands_of_pages_with_and_without_links(spark, scratch):
-    lists = [("b", ["a", None]), ("c", ["b", "b"]), ("e", ["e"]), ("f", None), ("g", []), ("x", ["y"])]
+    lists = [("b", ["a", None]), ("c", ["b", "b"]), ("e", ["e"]), ("f", None), ("g", []), ("x", ["y"]), (None, ["a"]), (None, None)]
     spark.createDataFrame(lists, "src string, neighbors array<string>").write.parquet(f"{scratch}/link_lists.parquet")
     found = {tuple(r) for r in links.link_graph_components(spark, scratch).collect()}
     assert found == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("e", "e", 1), ("f", "f", 1), ("g", "g", 1), ("x", "x", 2), ("y", "x", 2)}
+
+
+def test_a_round_shuffles_links_three_times(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stars = spark.createDataFrame([("b", "a"), ("c", "b")], "hi string, lo string")
+        plan = _closer(stars)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Twice to be joined and once to be made distinct; the other two carry one minimum a node.
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 5
+    assert plan.count("SortMergeJoin") == 3
