op9_toxicity: look closely only at texts with a word that may be an insult

Symptom: scoring the toxicity of texts spent most of its CPU time in Python, also on texts without any insult.
Evidence: on 0.10 GB of documents Python took 425 CPU seconds a GB; a profile showed most of it in looking up each distinct word of each text under up to seven beginnings.
Fix: one regular expression made of the grammar's own terms finds the words that may be insults or verbs; only those are looked up, and a text without any is done.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 397 -> 299 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2449 -> 1102 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 53 -> 19 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 223 -> 220 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -22,6 +22,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import groupby
 from math import prod
 
 import numpy as np
@@ -57,7 +59,8 @@ REACH = {THREAT: 4, HARM: 4, PERSON: 5, OWNER: 5, SPEAKER: 5, NEGATION: 3, REPOR
 INSULT_GAIN = {PERSON: 1.5, OWNER: 1.5, NEGATION: 0.3, REPORT: 0.5}
 VERB_GAIN = {SPEAKER: 2.0, NEGATION: 0.3, REPORT: 0.5}
 
-_WORD = re.compile(r"[^\W\d_]+")
+_LETTER = r"[^\W\d_]"
+_WORD = re.compile(f"{_LETTER}+")
 _CLAUSE_END = re.compile(r"[.!?;:\n]+")
 _STEMS = range(3, 9)
 _REMEMBERED = 300_000
@@ -134,11 +137,19 @@ class ToxicityGrammar:
             found = self._known[word] = (kind, weight or SEED_WEIGHT)
         return found
 
+    @cached_property
+    def _candidates(self) -> re.Pattern:
+        """Finds the words that may be insults or verbs; grouped by first letter, most others are passed quickly."""
+        terms = sorted({*self.learned, *_SEEDS[INSULT], *(w for kind in AIMED for w in _SEEDS[kind])})
+        rest = lambda term: re.escape(term[1:-1]) + f"{_LETTER}+" if term.endswith("*") else re.escape(term[1:]) + f"(?!{_LETTER})"
+        groups = (f"{re.escape(first)}(?:{'|'.join(map(rest, same))})" for first, same in groupby(terms, lambda term: term[:1]))
+        return re.compile(f"(?<!{_LETTER})(?:{'|'.join(groups)})")
+
     def weight(self, text: str | None) -> float:
         """What the heaviest clause of a text weighs."""
         lowered = (text or "").lower()
-        words = set(_WORD.findall(lowered))
-        telling = [w for w in words if self.symbol(w)[0] in (INSULT, *AIMED)]
+        # Few texts have such a word, so the others' words are not looked at one by one.
+        telling = [w for w in set(self._candidates.findall(lowered)) if self.symbol(w)[0] in (INSULT, *AIMED)]
         if not telling:
             return 0.0
         clauses = (c for c in _CLAUSE_END.split(lowered) if any(w in c for w in telling))

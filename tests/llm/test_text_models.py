@@ -144,3 +144,12 @@ def test_composed_transducers_equal_a_plain_walk():
 @pytest.mark.parametrize("cut", [2.0, 3.0])
 def test_verbs_threaten_only_persons(text, toxic, cut):
     assert (toxicity.ToxicityGrammar(cut=cut).score(text) >= 0.5) == toxic
+
+
+def test_only_words_that_may_be_insults_are_looked_up():
+    # Made-up words; "gribb*" stands for all longer words that begin so.
+    grammar = toxicity.ToxicityGrammar({"gribb*": 2.0, "blarg": 4.0, "blargs": 5.0})
+    assert grammar.weight("The hats hang, whatever the 7th gribb_ said.") == grammar.weight(None) == 0
+    clean = toxicity.ToxicityGrammar({"gribb*": 2.0})
+    assert clean.weight("Gribb blargs, whatever unkillable hats") == 0 and not clean._known
+    assert [grammar.weight(t) for t in ("GRIBBLE", "x_gribbs9", "blarg", "Blargs!", "blargsy", "éblarg")] == [2, 2, 4, 5, 0, 0]
