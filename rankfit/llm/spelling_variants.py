@@ -4,9 +4,10 @@ Words one inserted, deleted or replaced letter apart are found through pivotal g
 word has two disjoint letter pairs as its pivots, chosen for being rare.  A single edit can't
 touch both, so the near word still has one of them, in the same place or one letter further.
 Only the rarest pairs of the near word, its prefix, have to be looked up for that: whichever
-of two words has the more common end of its prefix finds a pivot of the other one in it.  Pivots
-and prefixes meet in an equality join on the pair, its place and the word's length, and the
-edit distance decides.
+of two words has the more common end of its prefix finds a pivot of the other one in it.  The edit
+is either behind that pair or before it, so that the words also share all letters up to the pair or
+all from the pair on.  Pivots and prefixes meet in an equality join on these letters, and the edit
+distance decides.
 
 Keys that very many words share are split, so that no task gets a large part of the words.
 """
@@ -33,8 +34,8 @@ _PIECE = 1 << 20
 # Distinct words that a task counts before it passes them on.
 _HELD = 1 << 18
 
-# How far the pivot's place and its word's length may lie from those of the pair that is looked up.
-_SHIFTS = "(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)"
+# The sides of a letter pair at `place`, with the pair: an edit elsewhere in the word leaves one of them alone.
+_PAIR_SIDES = "explode(array(concat(left(word, place + 2), '*'), concat('*', substring(word, place + 1))))"
 
 
 def _lowered(text: str) -> str:
@@ -116,25 +117,18 @@ def near_words(words: DataFrame) -> DataFrame:
         return pa.array([signature(word, order) for word in column.to_pylist()], arrow)
 
     rows = checkpointed(words.select("word", "n", F.length("word").alias("size"), signed("word").alias("s")).select("*", "s.*").drop("s"))
-    key = ["pair", "place", "size"]
-    pair = F.expr("substring(word, place + 1, 2)")
-    pivots = rows.withColumn("place", F.explode("pivots")).withColumn("pair", pair).select(*key, "word", "n", "last")
-    shifts = F.expr(f"explode(array{_SHIFTS.replace('(', 'struct(').join('()')})")
-    looked_up = (
-        rows.withColumn("place", F.explode("prefix"))
-        .withColumn("pair", pair)
-        .withColumn("by", shifts)
-        .select("pair", (F.col("place") + F.col("by.col2")).alias("place"), (F.col("size") + F.col("by.col1")).alias("size"), "word", "n", "last")
-    )
-    crowded = pivots.groupBy(key).count().where(F.col("count") > KEY_ROWS)
-    parts, _ = bounded_broadcast(crowded.select(*key, F.ceil(F.col("count") / KEY_ROWS).cast("int").alias("parts")))
+    listed = lambda places: rows.withColumn("place", F.explode(places)).select(F.expr(_PAIR_SIDES).alias("pair_side"), "word", "n", "size", "last")
+    pivots, looked_up = listed("pivots"), listed("prefix")
+    crowded = pivots.groupBy("pair_side").count().where(F.col("count") > KEY_ROWS)
+    parts, _ = bounded_broadcast(checkpointed(crowded.select("pair_side", F.ceil(F.col("count") / KEY_ROWS).cast("int").alias("parts"))))
     n_parts = F.coalesce("parts", F.lit(1))
-    pivots = pivots.join(parts, key, "left").withColumn("part", F.pmod(F.xxhash64("word"), n_parts).cast("int")).drop("parts")
-    looked_up = looked_up.join(parts, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))).drop("parts")
+    pivots = pivots.join(parts, "pair_side", "left").withColumn("part", F.pmod(F.xxhash64("word"), n_parts).cast("int")).drop("parts")
+    looked_up = looked_up.join(parts, "pair_side", "left").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))).drop("parts")
     # Spark's size estimate leaves out that every word is listed many times, so a broadcast is ruled out.
     a, b = looked_up.alias("a").hint("merge"), pivots.alias("b")
-    same_key = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (*key, "part")]
-    near = (F.col("a.last") >= F.col("b.last")) & (F.levenshtein("a.word", "b.word", 1) == 1)
+    same_key = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("pair_side", "part")]
+    # The distance is the dearest test, so it comes last.
+    near = (F.col("a.last") >= F.col("b.last")) & (F.abs(F.col("a.size") - F.col("b.size")) <= 1) & (F.levenshtein("a.word", "b.word", 1) == 1)
     found = a.join(b, [*same_key, near]).select(
         F.explode(
             F.array(

@@ -151,3 +151,14 @@ def test_the_index_of_words_is_never_broadcast(spark):
     assert "SortMergeJoin [pair" in plan
     assert not [line for line in plan.splitlines() if "BroadcastHashJoin [pair" in line and "Inner" in line]
     assert {tuple(r) for r in found.collect()} == {("lantern", "lanterm", 1), ("lanterm", "lantern", 9)}
+
+
+def test_words_meet_only_if_they_share_one_side_of_a_pair(spark):
+    places = spark.createDataFrame([("marble", 2), ("garble", 2), ("marbles", 2), ("carbon", 2)], "word string, place int")
+    kept = {}
+    for word, part in places.selectExpr("word", sv._PAIR_SIDES).collect():
+        kept.setdefault(word, set()).add(part)
+    assert kept["marble"] == {"marb*", "*rble"}
+    assert kept["marble"] & kept["garble"] == {"*rble"} and kept["marble"] & kept["marbles"] == {"marb*"}
+    # Both have "rb" in the same place, but more than one edit lies between them.
+    assert not kept["marble"] & kept["carbon"]
